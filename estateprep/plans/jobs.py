@@ -25,7 +25,8 @@ from ..operators import enrich, impute, scale, split, validate
 from ..operators.joins import broadcast_if_small, one_row
 from ..operators.quantiles import exact_median
 from ..session import new_work_path
-from ..sources.tables import CENTROIDS, LISTINGS, STORES, read_table
+from ..sources import feed
+from ..sources.tables import CENTROIDS, FEED_LINES, LISTINGS, STORES, read_table
 from . import prepare
 from .listings import (
     FEATURE_COLUMNS,
@@ -435,3 +436,22 @@ def export_single_file_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_listing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence, column and unique-code checks of the three inputs."""
     return validate.validate_inputs(spark, data_dir)
+
+
+# --- Landed feed lines ------------------------------------------------------
+
+
+def _ingest_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, FEED_LINES)
+    root = new_work_path(spark, "listing-feed")
+    return feed.ingest_feed(spark, lines, f"{root}/listings", f"{root}/quarantine")
+
+
+def ingest_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed listing rows parsed from landed CSV lines; failing lines go to quarantine."""
+    return _ingest_feed(spark, data_dir)[0]
+
+
+def listing_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine: every content line that cannot become a listing row, with its reason."""
+    return _ingest_feed(spark, data_dir)[1]
