@@ -17,6 +17,7 @@ independently.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,9 @@ def split_random(
     )
 
 
-def test_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
-    """Number of test rows of an exact split of n rows: ceil(fraction * n)."""
-    return math.ceil(round(test_fraction * n, 9))
+def exact_test_rows(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
+    """Number of test rows of an exact split of n rows: ceil(fraction * n), computed exactly."""
+    return math.ceil(Fraction(str(test_fraction)) * n)
 
 
 def split_exact(
@@ -69,7 +70,7 @@ def split_exact(
     hashed = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_key"))
     ranked = rank_spans(hashed.withColumn("_w", F.lit(1)), [], ["_h", "_key"], "_w")
     n = one_row(hashed.agg(F.count(F.lit(1)).alias("n")))["n"]
-    t = test_count(n, test_fraction)
+    t = exact_test_rows(n, test_fraction)
     if t == 0:
         return df.withColumn(out, F.lit("train"))
     cut = one_row(ranked.where(F.col("_start") == t - 1).select("_h", "_key"))

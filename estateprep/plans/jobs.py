@@ -221,7 +221,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_complete()).alias("cleaned"),
         )
     )
-    test = split.test_count(counts["cleaned"])
+    test = split.exact_test_rows(counts["cleaned"])
     rows = [
         ("loaded", counts["loaded"]),
         ("cleaned", counts["cleaned"]),
