@@ -2,19 +2,20 @@
 
 Spark's ``median``/``percentile`` aggregates merge every distinct value of
 a group in one task, which breaks down when one group holds a large share
-of a big table. The exact path here never does that:
-
-1. Pre-aggregate to one row per (group, value) with its multiplicity, a
-   map-side combined aggregation.
-2. Range-partition those rows by (group, value). The range partitioner
-   samples the data, so a hot group is spread over many partitions, each
-   holding a contiguous run of the sort order.
-3. Cut the lineage (reliable checkpoint) so partition numbers are fixed.
-4. Count per (partition, group); a running sum over that small table gives
+of a big table. The exact path here first counts rows per (group, value),
+a map-side combined aggregation, and checks how many distinct values each
+group has. Groups within a fixed bound are finished by ``percentile`` on
+those counts. Larger groups are ranked without ever gathering a group:
+
+1. Range-partition the (group, value, count) rows by (group, value). The
+   range partitioner samples the data, so a hot group is spread over many
+   partitions, each holding a contiguous run of the sort order.
+2. Cut the lineage (reliable checkpoint) so partition numbers are fixed.
+3. Count per (partition, group); a running sum over that small table gives
    each partition's rank offset within its group, and a windowed running
    sum inside each (partition, group) run gives every row its exact rank
    span.
-5. Keep only rows whose span holds a requested rank and aggregate them.
+4. Keep only rows whose span holds a requested rank and aggregate them.
 
 No step holds more than one range partition of one group, and the only
 tables that are not partitioned are bounded by the number of range
@@ -29,6 +30,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ from ..session import materialize
 # ceil(n / APPROX_ACCURACY) of the target rank.
 APPROX_ACCURACY = 10000
 
+# Most distinct values of one group that Spark's exact ``percentile`` may
+# hold in one task's buffer; larger groups take the range-sorted path.
+MAX_COUNTED_VALUES = 1_000_000
+
+# Most heavy groups whose keys are broadcast to route rows between the paths
+# (at most the number of distinct values divided by MAX_COUNTED_VALUES).
+BROADCAST_GROUPS = 100_000
+
 
 def _range_partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf
@@ -90,36 +100,38 @@ def rank_spans(
     )
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    count_name: str = "n",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` for each group of ``keys``.
+def _interpolated(position: Column, lo: Column, hi: Column) -> Column:
+    """Linear interpolation between the order statistics at floor and ceil of ``position``.
 
-    For probability p over the n non-null values of a group, sorted
-    ascending, the result is the value at 0-based position p * (n - 1),
-    interpolating between its neighbours: ``lo + (hi - lo) * frac``. The
-    median of an even count is therefore the average of the two middle
-    values. Rows with a null key or a null value are ignored; groups with
-    no value give no row. Returns ``keys``, ``count_name`` and one column
-    per name in ``names``.
+    Written as Spark's ``percentile`` computes it, so both exact paths give
+    the same bits: ``(ceil - pos) * lo + (pos - floor) * hi``, or ``lo``
+    itself when the position is whole or both neighbours are equal.
     """
-    keys = list(keys)
+    lower, higher = F.floor(position), F.ceil(position)
+    return (
+        F.when((lower == higher) | (lo == hi), lo)
+        .otherwise((higher - position) * lo + (position - lower) * hi)
+    )
+
+
+def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     not_null = F.col(value).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    values = (
-        df.where(not_null)
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    ranked = rank_spans(values, keys, [value], "_w", partitions)
+    return df.where(not_null).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
 
+
+def _ranked_quantiles(
+    values: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    count_name: str,
+    partitions: int | None,
+) -> DataFrame:
+    """Quantiles from exact rank spans (the path for groups of any size)."""
+    ranked = rank_spans(values, keys, [value], "_w", partitions)
     start, width, n = F.col("_start"), F.col("_w"), F.col("_n")
 
     def covers(rank: Column) -> Column:
@@ -128,7 +140,7 @@ def exact_quantiles(
     picks = []
     hit = F.lit(False)
     for i, p in enumerate(probs):
-        position = F.lit(float(p)) * (n - 1)
+        position = (n - 1) * F.lit(float(p))
         lo_cover = covers(F.floor(position))
         hi_cover = covers(F.ceil(position))
         picks.append(F.when(lo_cover, F.col(value)).alias(f"_lo{i}"))
@@ -139,16 +151,96 @@ def exact_quantiles(
     for i in range(len(probs)):
         aggs += [F.max(f"_lo{i}").alias(f"_lo{i}"), F.max(f"_hi{i}").alias(f"_hi{i}")]
     per_group = chosen.groupBy(*keys).agg(*aggs)
-
     out = [*keys, count_name]
     for i, (p, name) in enumerate(zip(probs, names)):
-        position = F.lit(float(p)) * (F.col(count_name) - 1)
-        frac = position - F.floor(position)
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
+        position = (F.col(count_name) - 1) * F.lit(float(p))
+        out.append(_interpolated(position, F.col(f"_lo{i}"), F.col(f"_hi{i}")).alias(name))
     return per_group.select(*out)
 
 
+def _counted_quantiles(
+    values: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    count_name: str,
+) -> DataFrame:
+    """Quantiles with Spark's exact ``percentile`` over (value, count) rows.
+
+    Its buffer holds one entry per distinct value of a group, so callers
+    use it only for groups whose distinct count has been checked.
+    """
+    qs = F.percentile(value, [float(p) for p in probs], F.col("_w"))
+    per_group = values.groupBy(*keys).agg(
+        F.sum("_w").alias(count_name), qs.alias("_qs")
+    )
+    return per_group.select(
+        *keys,
+        count_name,
+        *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)],
+    )
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    count_name: str = "n",
+    partitions: int | None = None,
+    max_counted_values: int = MAX_COUNTED_VALUES,
+) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` for each group of ``keys``.
+
+    For probability p over the n non-null values of a group, sorted
+    ascending, the result is the value at 0-based position p * (n - 1),
+    interpolating between its neighbours; the median of an even count is
+    the average of the two middle values. Rows with a null key or value are
+    ignored; groups with no value give no row (with no keys, one row with
+    null quantiles). Returns ``keys``, ``count_name`` and one column per
+    name in ``names``.
+
+    Values are first counted per (group, value). Groups with at most
+    ``max_counted_values`` distinct values are finished by Spark's exact
+    ``percentile`` on those counts; larger groups, which would not fit one
+    task's buffer, go through the range-sorted rank spans. The result, one
+    row per group, is materialized so it can be looked up and joined
+    repeatedly without recomputing.
+    """
+    keys = list(keys)
+    values = _value_counts(df, keys, value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if keys:
+            sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+            heavy = sizes.where(F.col("_d") > max_counted_values).select(*keys)
+            n_heavy = heavy.count()
+        else:
+            n_heavy = int(values.limit(max_counted_values + 1).count() > max_counted_values)
+        if n_heavy == 0:
+            result = _counted_quantiles(values, keys, value, probs, names, count_name)
+        elif not keys:
+            result = _ranked_quantiles(values, keys, value, probs, names, count_name, partitions)
+        else:
+            heavy = heavy if n_heavy > BROADCAST_GROUPS else F.broadcast(heavy)
+            light = _counted_quantiles(
+                values.join(heavy, keys, "left_anti"), keys, value, probs, names, count_name
+            )
+            large = _ranked_quantiles(
+                values.join(heavy, keys, "left_semi"), keys, value, probs, names, count_name, partitions
+            )
+            result = light.unionByName(large)
+        if not keys:
+            result = result.select(
+                F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
+                *[F.col(n) for n in names],
+            )
+        return materialize(result)
+    finally:
+        values.unpersist()
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],

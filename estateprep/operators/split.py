@@ -9,9 +9,9 @@ independently.
   of its hash fall below ``fraction * 16^8``: each row independently, so
   sizes are only about right. Map-only, no shuffle.
 - :func:`split_exact` ranks all rows by (hash, key) and marks exactly
-  ``ceil(fraction * n)`` first ranks 'test'. The rank cut-off is found with
-  the distributed order statistic of :mod:`.quantiles` (a range sort, never
-  a single-partition sort), and rows are then labelled by comparing with it.
+  ``ceil(fraction * n)`` first ranks 'test'. The rank cut-off is found from
+  counts per hash prefix (never a sort of all rows), and rows are then
+  labelled by comparing with it.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import one_row
-from .quantiles import rank_spans
 
 DEFAULT_TEST_FRACTION = 0.2
 DEFAULT_SEED = 42
 
+# Target rows per hash-prefix bucket of the exact split; the one bucket that
+# holds the cut-off is ordered in a single task.
+ROWS_PER_BUCKET = 200_000
+MAX_PREFIX_DIGITS = 6
+
 
 def split_hash(key: str, seed: int) -> Column:
     """Lower-case hex MD5 of '<seed>:<key>'."""
@@ -55,6 +59,14 @@ def exact_test_rows(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int
     return math.ceil(Fraction(str(test_fraction)) * n)
 
 
+def prefix_digits(n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of the hash prefix that keep buckets near ``rows_per_bucket`` rows."""
+    digits = 1
+    while n / 16**digits > rows_per_bucket and digits < MAX_PREFIX_DIGITS:
+        digits += 1
+    return digits
+
+
 def split_exact(
     df: DataFrame,
     key: str = "listing_id",
@@ -64,16 +76,37 @@ def split_exact(
 ) -> DataFrame:
     """Add ``out`` with exactly ``ceil(test_fraction * n)`` 'test' rows.
 
-    ``key`` must be unique and non-null. The last test row in (hash, key)
-    order is found by exact rank; every row at or before it is 'test'.
+    ``key`` must be unique and non-null. Rows are ranked by (hash, key) and
+    the first ranks are 'test'. The cut-off row is found without a global
+    sort: rows are counted per hash prefix (uniform buckets, since the hash
+    is), running totals over that small table locate the bucket holding the
+    cut-off, and only that bucket's rows are ordered. Rows are then labelled
+    by comparing with the cut-off, a map-only step.
     """
-    hashed = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_key"))
-    ranked = rank_spans(hashed.withColumn("_w", F.lit(1)), [], ["_h", "_key"], "_w")
-    n = one_row(hashed.agg(F.count(F.lit(1)).alias("n")))["n"]
+    h, k = split_hash(key, seed), F.col(key)
+    n = one_row(df.agg(F.count(F.lit(1)).alias("n")))["n"]
     t = exact_test_rows(n, test_fraction)
     if t == 0:
         return df.withColumn(out, F.lit("train"))
-    cut = one_row(ranked.where(F.col("_start") == t - 1).select("_h", "_key"))
-    h, k = split_hash(key, seed), F.col(key)
+    digits = prefix_digits(n)
+    hashed = df.select(h.alias("_h"), k.alias("_key")).withColumn(
+        "_b", F.substring("_h", 1, digits)
+    )
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        hashed.groupBy("_b")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    )
+    bucket = one_row(
+        buckets.where((F.col("_before") < t) & (F.col("_before") + F.col("_c") >= t))
+    )
+    rank = t - bucket["_before"]
+    in_bucket = Window.orderBy("_h", "_key")
+    cut = one_row(
+        hashed.where(F.col("_b") == bucket["_b"])
+        .select("_h", "_key", F.row_number().over(in_bucket).alias("_r"))
+        .where(F.col("_r") == rank)
+    )
     is_test = (h < F.lit(cut["_h"])) | ((h == F.lit(cut["_h"])) & (k <= F.lit(cut["_key"])))
     return df.withColumn(out, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))

@@ -26,7 +26,7 @@ from ..operators.joins import broadcast_if_small, one_row
 from ..operators.quantiles import exact_median
 from ..session import new_work_path
 from ..sources import feed
-from ..sources.tables import CENTROIDS, FEED_LINES, LISTINGS, STORES, read_table
+from ..sources.tables import CENTROIDS, FEED_LINES, STORES, read_listings, read_table
 from . import prepare
 from .listings import (
     FEATURE_COLUMNS,
@@ -41,7 +41,7 @@ from .listings import (
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LISTINGS)
+    return read_listings(spark, data_dir)
 
 
 def _stores(spark: SparkSession, data_dir: str) -> DataFrame:

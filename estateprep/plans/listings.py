@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (
@@ -35,9 +35,9 @@ from ..functions.parsing import (
 )
 from ..operators.enrich import coordinate_lookup, near_store_flag
 from ..operators.impute import GROUP_KEYS, group_first_price
-from ..operators.joins import broadcast_if_small, one_row
+from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import APPROX_ACCURACY, exact_quantiles
-from ..session import new_work_path
+from ..session import materialize, new_work_path
 from ..sources.tables import ListingInputs
 
 SCALED_FEATURES = ("bed", "bath", "acre_lot", "house_size", "latitude", "longitude")
@@ -150,17 +150,27 @@ class CleanedListings:
         once so the parsing and lookups run a single time.
         """
         spark = spark or features.sparkSession
-        features_path = new_work_path(spark, "listing-features")
-        features.write.parquet(features_path)
-        features = spark.read.parquet(features_path)
-
         kept = is_complete()
         valid = F.col("price_valid")
         has_keys = F.col("bed").isNotNull() & F.col("bath").isNotNull()
         sold_lot = kept & (F.col("is_sold") == 1) & F.col("acre_lot").isNotNull()
+
+        # Parse and look up once; the sketch fallbacks and the loaded count
+        # are gathered while writing.
+        features_path = new_work_path(spark, "listing-features")
+        totals = Observation("listing_totals")
+        features.observe(
+            totals,
+            F.count(F.lit(1)).alias("n_loaded"),
+            F.percentile_approx(F.when(valid, F.col("price")), 0.5, APPROX_ACCURACY).alias("price"),
+            F.percentile_approx(F.when(sold_lot, F.col("acre_lot")), 0.5, APPROX_ACCURACY).alias("lot"),
+        ).write.parquet(features_path)
+        approx = totals.get
+        features = spark.read.parquet(features_path)
+
+        # One pass for every exact median: per-group prices, all prices and
+        # the lots of kept sold rows, stacked under a statistic name.
         zero = F.lit(0.0)
-        # One sort pass for every exact median: per-group prices, all prices
-        # and the lots of kept sold rows, stacked under a statistic name.
         stacked = (
             features.where(valid & has_keys)
             .select(F.lit("group").alias("_stat"), F.col("bed").alias("_k1"),
@@ -175,26 +185,18 @@ class CleanedListings:
             )
         )
         medians = exact_quantiles(stacked, ["_stat", "_k1", "_k2"], "_v", [0.5], ["median"], "n")
-        medians = medians.persist()
-        group_medians = medians.where(F.col("_stat") == "group").select(
-            F.col("_k1").alias("bed"), F.col("_k2").alias("bath"),
-            F.col("median").alias("group_median"),
-        )
         scalars = {
             r["_stat"]: r["median"]
             for r in medians.where(F.col("_stat") != "group").select("_stat", "median").collect()
         }
-        approx = one_row(
-            features.agg(
-                F.count(F.lit(1)).alias("n_loaded"),
-                F.percentile_approx(F.when(valid, F.col("price")), 0.5, APPROX_ACCURACY).alias("p"),
-                F.percentile_approx(F.when(sold_lot, F.col("acre_lot")), 0.5, APPROX_ACCURACY).alias("l"),
-            )
+        group_medians = medians.where(F.col("_stat") == "group").select(
+            F.col("_k1").alias("bed"), F.col("_k2").alias("bath"),
+            F.col("median").alias("group_median"),
         )
         firsts = group_first_price(features).select(
             *GROUP_KEYS, F.col("picked_price").alias("group_first")
         )
-        group_stats = group_medians.join(firsts, list(GROUP_KEYS), "full")
+        group_stats = materialize(group_medians.join(firsts, list(GROUP_KEYS), "full"))
         lookup = broadcast_if_small(
             group_stats.select(
                 F.col("bed").alias("_gb"), F.col("bath").alias("_gt"),
@@ -215,14 +217,13 @@ class CleanedListings:
         )
         path = new_work_path(spark, "cleaned-listings")
         table.write.parquet(path)
-        medians.unpersist()
         return cls(
             table=spark.read.parquet(path),
             n_loaded=int(approx["n_loaded"]),
             price_median=scalars.get("all"),
-            price_median_approx=approx["p"],
+            price_median_approx=approx["price"],
             lot_median=scalars.get("lot"),
-            lot_median_approx=approx["l"],
+            lot_median_approx=approx["lot"],
             path=path,
         )
 

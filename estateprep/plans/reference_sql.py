@@ -3,8 +3,8 @@
 Each constant is a complete query over views named after the tables
 (``realty_listings``, ``store_locations``, ``zip_centroids``,
 ``listing_feed_lines``). Medians and quartiles are written out as explicit
-order statistics (row numbers and linear interpolation) so the arithmetic
-matches the jobs bit for bit. The tests run these in DuckDB and compare with
+order statistics (row numbers and linear interpolation written as the jobs
+write it) so the arithmetic matches bit for bit. The tests run these in DuckDB and compare with
 the Spark jobs.
 
 Jobs whose result is not fixed by the data alone (sketch medians) have no
@@ -87,7 +87,7 @@ def quantiles_sql(
     )
     picks = []
     for i, p in enumerate(probs):
-        h = f"CAST({p} AS DOUBLE) * (_cnt - 1)"
+        h = f"(CAST(_cnt - 1 AS DOUBLE) * CAST({p} AS DOUBLE))"
         picks.append(f"max(CASE WHEN _pos = floor({h}) THEN _v END) AS _lo{i}")
         picks.append(f"max(CASE WHEN _pos = ceil({h}) THEN _v END) AS _hi{i}")
     group_by = f" GROUP BY {key_list}" if keys else ""
@@ -97,10 +97,11 @@ def quantiles_sql(
     )
     outs = []
     for i, (p, name) in enumerate(zip(probs, names)):
-        h = f"CAST({p} AS DOUBLE) * ({count_name} - 1)"
-        frac = f"({h} - floor({h}))"
+        h = f"(CAST({count_name} - 1 AS DOUBLE) * CAST({p} AS DOUBLE))"
+        lo, hi = f"_lo{i}", f"_hi{i}"
         outs.append(
-            f"CAST(CASE WHEN {frac} = 0 THEN _lo{i} ELSE _lo{i} + (_hi{i} - _lo{i}) * {frac} END AS DOUBLE) AS {name}"
+            f"CAST(CASE WHEN floor({h}) = ceil({h}) OR {lo} = {hi} THEN {lo} "
+            f"ELSE (ceil({h}) - {h}) * {lo} + ({h} - floor({h})) * {hi} END AS DOUBLE) AS {name}"
         )
     return f"SELECT {key_list + ', ' if keys else ''}{count_name}, {', '.join(outs)} FROM ({grouped}) _g"
 

@@ -53,6 +53,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer partitions.
+
+    Parsing listings is CPU-bound per row; a table stored as a few large row
+    groups would otherwise be parsed by a few tasks. Large inputs already
+    split into many partitions and are returned unchanged. The spread hashes
+    the unique ``key``, so it is deterministic when tasks are retried.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings table, spread over all task slots (see :func:`spread`)."""
+    return spread(read_table(spark, data_dir, LISTINGS), "listing_id")
+
+
 @dataclass(frozen=True)
 class ListingInputs:
     """The three inputs of a preparation, as lazily read DataFrames."""
@@ -64,7 +83,7 @@ class ListingInputs:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ListingInputs":
         return cls(
-            read_table(spark, data_dir, LISTINGS),
+            read_listings(spark, data_dir),
             read_table(spark, data_dir, STORES),
             read_table(spark, data_dir, CENTROIDS),
         )

@@ -31,8 +31,11 @@ def skewed(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-def test_exact_quantiles_match_brute_force(spark, skewed):
-    got = exact_quantiles(skewed, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], partitions=13)
+@pytest.mark.parametrize("max_counted", [1_000_000, 50, 1])
+def test_exact_quantiles_match_brute_force(spark, skewed, max_counted):
+    got = exact_quantiles(
+        skewed, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], partitions=13, max_counted_values=max_counted
+    )
     rows = {r["g"]: r for r in got.collect()}
     groups = {}
     for g, v in skewed.collect():
@@ -45,12 +48,23 @@ def test_exact_quantiles_match_brute_force(spark, skewed):
             assert rows[g][name] == pytest.approx(_brute(values, p), rel=1e-12, abs=1e-12)
 
 
-def test_exact_median_without_keys_and_even_count(spark):
+@pytest.mark.parametrize("max_counted", [1_000_000, 2])
+def test_exact_median_without_keys_and_even_count(spark, max_counted):
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 10]] + [(None,)], "v double")
-    got = exact_quantiles(df, [], "v", [0.5, 0.25, 0.75], ["m", "q1", "q3"]).collect()[0]
+    got = exact_quantiles(df, [], "v", [0.5, 0.25, 0.75], ["m", "q1", "q3"], max_counted_values=max_counted).collect()[0]
     assert (got["n"], got["m"], got["q1"], got["q3"]) == (4, 2.5, 1.75, 4.75)
 
 
+def test_both_exact_paths_give_identical_bits(spark):
+    rng = random.Random(11)
+    rows = [(g, rng.uniform(-90, 90)) for g in ("a", "b") for _ in range(501)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs, names = [0.25, 0.5, 0.75, 0.1], ["a", "b", "c", "d"]
+    counted = {r["g"]: tuple(r) for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+    ranked = {r["g"]: tuple(r) for r in exact_quantiles(df, ["g"], "v", probs, names, max_counted_values=1).collect()}
+    assert counted == ranked
+
+
 def test_exact_median_of_nothing_is_null(spark):
     df = spark.createDataFrame([(None,)], "v double")
     got = exact_quantiles(df, [], "v", [0.5], ["m"]).collect()[0]
