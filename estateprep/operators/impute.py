@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .joins import broadcast_if_small, one_row
-from .quantiles import approx_quantiles, exact_median
+from .quantiles import approx_quantiles, exact_median, exact_quantiles
 
 GROUP_KEYS = ("bed", "bath")
 STRATEGIES = ("group_median", "approx_group_median", "global_median", "group_first")
@@ -138,6 +138,45 @@ def fill_price(
     return result.drop("_fill").withColumn(out, F.col("_filled")).drop("_filled")
 
 
+def price_medians(
+    df: DataFrame,
+    price_col: str = "price",
+    valid_col: str = "price_valid",
+    keys: Sequence[str] = GROUP_KEYS,
+    exact: bool = True,
+) -> tuple[DataFrame, float | None]:
+    """Group medians (``keys, median_price``) and the global median of valid prices.
+
+    The exact medians come from one pass: group rows and all rows are
+    stacked under a statistic name and ranked together.
+    """
+    keys = list(keys)
+    valid = _valid(df, valid_col)
+    if not exact:
+        groups = approx_quantiles(valid, keys, price_col, [0.5], ["median_price"], "n_valid")
+        overall = one_row(global_price_median(df, price_col, valid_col, exact=False))
+        return groups.select(*keys, "median_price"), overall["median_price"]
+    types = dict(df.dtypes)
+    key_cols = [f"_k{i}" for i in range(len(keys))]
+    stacked = valid.select(
+        F.lit("group").alias("_stat"),
+        *[F.col(k).alias(c) for k, c in zip(keys, key_cols)],
+        F.col(price_col).alias("_v"),
+    ).unionByName(
+        valid.select(
+            F.lit("all").alias("_stat"),
+            *[F.lit(0).cast(types[k]).alias(c) for k, c in zip(keys, key_cols)],
+            F.col(price_col).alias("_v"),
+        )
+    )
+    medians = exact_quantiles(stacked, ["_stat", *key_cols], "_v", [0.5], ["median_price"], "n")
+    overall = [r["median_price"] for r in medians.where(F.col("_stat") == "all").collect()]
+    groups = medians.where(F.col("_stat") == "group").select(
+        *[F.col(c).alias(k) for k, c in zip(keys, key_cols)], "median_price"
+    )
+    return groups, overall[0] if overall else None
+
+
 def impute_price(
     df: DataFrame,
     strategy: str = "group_median",
@@ -151,21 +190,25 @@ def impute_price(
     """Fill invalid prices by one of :data:`STRATEGIES` (see the module notes)."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown price strategy {strategy!r}; use one of {STRATEGIES}")
-    exact_global = strategy in ("group_median", "global_median")
-    overall = one_row(global_price_median(df, price_col, valid_col, exact=exact_global))
     group_values = None
     if strategy in ("group_median", "approx_group_median"):
-        group_values = group_price_medians(
+        groups, overall = price_medians(
             df, price_col, valid_col, keys, exact=strategy == "group_median"
-        ).select(*keys, F.col("median_price").alias("_fill"))
-    elif strategy == "group_first":
-        group_values = group_first_price(df, price_col, valid_col, keys, order_by).select(
-            *keys, F.col("picked_price").alias("_fill")
         )
+        group_values = groups.select(*keys, F.col("median_price").alias("_fill"))
+    else:
+        exact_global = strategy == "global_median"
+        overall = one_row(global_price_median(df, price_col, valid_col, exact=exact_global))[
+            "median_price"
+        ]
+        if strategy == "group_first":
+            group_values = group_first_price(df, price_col, valid_col, keys, order_by).select(
+                *keys, F.col("picked_price").alias("_fill")
+            )
     return fill_price(
         df,
         group_values,
-        overall["median_price"],
+        overall,
         price_col,
         valid_col,
         keys,

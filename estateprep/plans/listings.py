@@ -141,6 +141,7 @@ class CleanedListings:
     lot_median: float | None
     lot_median_approx: float | None
     path: str = field(default="")
+    validated: bool = field(default=False)
 
     @classmethod
     def build(cls, features: DataFrame, spark: SparkSession | None = None) -> "CleanedListings":

@@ -18,6 +18,7 @@ train rows only.
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,16 +61,45 @@ def _observed_write(df: DataFrame, path: str, single_file: bool) -> int:
     return int(obs.get["rows"])
 
 
-def load_cleaned(spark: SparkSession, data_dir: str, validate: bool = True) -> CleanedListings:
+# Cleaned tables written in this process, by input version (see _input_version).
+_CLEANED: dict[tuple, CleanedListings] = {}
+
+
+def _input_version(spark: SparkSession, inputs: ListingInputs) -> tuple:
+    """Identify the exact input files: names, and sizes and times where local."""
+    files = []
+    for df in (inputs.listings, inputs.stores, inputs.centroids):
+        for f in sorted(df.inputFiles()):
+            local = f[len("file:"):] if f.startswith("file:") else f
+            stat = os.stat(local) if os.path.exists(local) else None
+            files.append((f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
+    return (spark.sparkContext.applicationId, tuple(files))
+
+
+def load_cleaned(
+    spark: SparkSession, data_dir: str, validate: bool = True, reuse: bool = True
+) -> CleanedListings:
     """Read and check the inputs under ``data_dir``, then build the cleaned table.
 
     A missing input raises ``FileNotFoundError``; a failed check raises
-    before anything is written.
+    before anything is written. The cleaned table is written once per input
+    version; later calls in the same session (the other preparation, the
+    feature statistics) reuse it unless ``reuse`` is False.
     """
     inputs = ListingInputs.read(spark, data_dir)
+    key = _input_version(spark, inputs)
+    cached = _CLEANED.get(key) if reuse else None
+    if cached is not None and (cached.validated or not validate):
+        return cached
     if validate:
         require_valid_inputs(spark, data_dir)
-    return CleanedListings.from_inputs(inputs)
+    if cached is not None:
+        cached.validated = True
+        return cached
+    cleaned = CleanedListings.from_inputs(inputs)
+    cleaned.validated = validate
+    _CLEANED[key] = cleaned
+    return cleaned
 
 
 def prepare_robust(
