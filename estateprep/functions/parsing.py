@@ -99,6 +99,33 @@ def invalid_mask(c: str | Column) -> Column:
     return F.coalesce(c <= 0, F.lit(True))
 
 
+def parse_money(c: str | Column, strict: bool = False) -> Column:
+    """Money text with every '$' and ',' removed, as a double.
+
+    Numeric columns pass through as doubles. Text that is not a number
+    becomes null, or raises at run time when ``strict`` (an ANSI cast).
+    """
+    c = _col(c)
+    text = F.regexp_replace(c.cast("string"), r"[$,]", "")
+    return text.cast("double") if strict else F.trim(text).try_cast("double")
+
+
+def parse_date(
+    c: str | Column,
+    formats: tuple[str, ...] = (SALE_DATE_FORMAT,),
+    bounds: tuple[str, str] | None = None,
+) -> Column:
+    """Date from text in the first of ``formats`` that parses, else null.
+
+    Formats are tried in order on the trimmed text; with ``bounds`` a date
+    outside the inclusive range becomes null too.
+    """
+    trimmed = F.trim(_col(c))
+    attempts = [F.try_to_date(trimmed, f) for f in formats]
+    parsed = F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
+    return within_dates(parsed, bounds)
+
+
 def valid_price(c: str | Column) -> Column:
     """Parsed price when it is a valid (positive) number, else null."""
     value = parse_price(c)

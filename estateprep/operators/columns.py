@@ -1,0 +1,43 @@
+"""General projections, filters and fills on any table.
+
+These are the small building blocks the preparation is written with; none
+of them knows the listing column names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep only the columns named in ``mapping``, renamed to its values, in its order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where ``predicate`` is true (null counts as false)."""
+    return df.where(predicate)
+
+
+def select_model_columns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Predictors in declared order, then the label; every other column is dropped."""
+    return df.select(*features, label)
+
+
+def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Replace nulls in the named columns by constants, keeping each column's type.
+
+    Unlike ``DataFrame.fillna``, a fractional value never truncates into an
+    integer column silently: the column is widened to double instead.
+    """
+    types = dict(df.dtypes)
+    out = {}
+    for name, value in values.items():
+        col = F.col(name)
+        if isinstance(value, float) and types[name] in ("int", "bigint", "smallint", "tinyint"):
+            col = col.cast("double")
+        out[name] = F.coalesce(col, F.lit(value))
+    return df.withColumns(out)

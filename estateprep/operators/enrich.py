@@ -9,25 +9,86 @@ postal codes are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import postal_code
 from .joins import broadcast_if_small
 
 
+def distinct_keys(df: DataFrame, key: str | Column, out: str = "key", count_as: str | None = None) -> DataFrame:
+    """Distinct non-null values of ``key`` (optionally with their row counts).
+
+    A map-side combined aggregation, so a value repeated on a large share of
+    rows costs no more than any other.
+    """
+    keyed = df.select((F.col(key) if isinstance(key, str) else key).alias(out)).where(
+        F.col(out).isNotNull()
+    )
+    if count_as:
+        return keyed.groupBy(out).agg(F.count(F.lit(1)).alias(count_as))
+    return keyed.distinct()
+
+
+def membership_flag(
+    df: DataFrame, key: str, other: DataFrame, other_key: str | Column, out: str
+) -> DataFrame:
+    """Add ``out`` = 1 when ``key`` equals some value of ``other_key`` in ``other``, else 0.
+
+    An existence join against the distinct keys of ``other`` (broadcast
+    after a size check): never adds or drops rows, and null never matches.
+    """
+    keys = broadcast_if_small(distinct_keys(other, other_key, "_member_key"))
+    return (
+        df.join(keys, F.col(key) == F.col("_member_key"), "left")
+        .withColumn(out, F.col("_member_key").isNotNull().cast("int"))
+        .drop("_member_key")
+    )
+
+
+def lookup_join(
+    df: DataFrame,
+    key: str,
+    dim: DataFrame,
+    dim_key: str,
+    cols: dict[str, str],
+) -> DataFrame:
+    """Left equi-join adding ``dim`` columns (``{dim_col: new_name}``) by key.
+
+    Misses give nulls; duplicate dimension keys multiply rows, as a join
+    does. The dimension is broadcast after a size check.
+    """
+    lookup = broadcast_if_small(
+        dim.select(F.col(dim_key).alias("_dim_key"), *[F.col(c).alias(n) for c, n in cols.items()])
+    )
+    return df.join(lookup, F.col(key) == F.col("_dim_key"), "left").drop("_dim_key")
+
+
+def attach_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of per-group statistics on a composite key; null keys never match.
+
+    ``stats`` has one row per group, so the join never multiplies rows; it
+    is broadcast after a size check, which keeps skewed groups off the
+    shuffle.
+    """
+    renamed = stats.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys]
+    )
+    lookup = broadcast_if_small(renamed)
+    cond = None
+    for k in keys:
+        eq = F.col(k) == F.col(f"_s_{k}")
+        cond = eq if cond is None else cond & eq
+    return df.join(lookup, cond, "left").drop(*[f"_s_{k}" for k in keys])
+
+
 def store_zip_set(stores: DataFrame, zip_col: str = "zip") -> DataFrame:
     """Distinct normalised store postal codes with the number of stores in each.
 
     Stores whose code is null or not a whole number (ZIP+4 included) are
     left out. Columns: ``zip int, n_stores bigint``.
     """
-    return (
-        stores.select(postal_code(zip_col).alias("zip"))
-        .where(F.col("zip").isNotNull())
-        .groupBy("zip")
-        .agg(F.count(F.lit(1)).alias("n_stores"))
-    )
+    return distinct_keys(stores, postal_code(zip_col), "zip", count_as="n_stores")
 
 
 def centroid_lookup(centroids: DataFrame, zip_col: str = "zip") -> DataFrame:
@@ -55,14 +116,7 @@ def near_store_flag(
     An existence join against the distinct store codes: it never adds or
     drops rows, and a null code never matches.
     """
-    codes = broadcast_if_small(
-        store_zip_set(stores).select(F.col("zip").alias("_store_zip"))
-    )
-    return (
-        df.join(codes, F.col(code_col) == F.col("_store_zip"), "left")
-        .withColumn(out, F.col("_store_zip").isNotNull().cast("int"))
-        .drop("_store_zip")
-    )
+    return membership_flag(df, code_col, stores, postal_code("zip"), out)
 
 
 def coordinate_lookup(
@@ -77,11 +131,8 @@ def coordinate_lookup(
     :func:`estateprep.operators.validate.validate_inputs` rejects such input
     before a preparation runs.
     """
-    lookup = broadcast_if_small(
-        centroid_lookup(centroids).withColumnRenamed("zip", "_centroid_zip")
-    )
-    return df.join(lookup, F.col(code_col) == F.col("_centroid_zip"), "left").drop(
-        "_centroid_zip"
+    return lookup_join(
+        df, code_col, centroid_lookup(centroids), "zip", {"latitude": "latitude", "longitude": "longitude"}
     )
 
 

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .enrich import attach_group_stats
 from .joins import broadcast_if_small, one_row
 from .quantiles import approx_quantiles, exact_median, exact_quantiles
 
@@ -217,6 +218,46 @@ def impute_price(
     )
 
 
+def with_group_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    col: str,
+    where: Column,
+    out: str,
+    exact: bool = True,
+) -> DataFrame:
+    """Put each group's median of ``col`` (over rows where ``where`` holds) on all its rows.
+
+    Aggregate-and-join rather than a window over the group: the medians are
+    computed without gathering any group in one task and joined back. Rows
+    with a null key, or whose group has no qualifying value, get null.
+    """
+    keys = list(keys)
+    rows = df.where(where)
+    if exact:
+        stats = exact_median(rows, keys, col, out, "_n")
+    else:
+        stats = approx_quantiles(rows, keys, col, [0.5], [out], "_n")
+    return attach_group_stats(df, stats.select(*keys, out), keys)
+
+
+def impute_subset_median(
+    df: DataFrame, col: str, where: Column, exact: bool = True, out: str | None = None
+) -> DataFrame:
+    """Fill nulls of ``col`` on all rows with its median over the rows where ``where`` holds.
+
+    Values that are present, zero and negative included, are left alone;
+    with no qualifying value the nulls stay null.
+    """
+    rows = df.where(where)
+    if exact:
+        stats = exact_median(rows, [], col, "m", "n")
+    else:
+        stats = approx_quantiles(rows, [], col, [0.5], ["m"], "n")
+    value = one_row(stats.select(F.col("m").cast("double").alias("m")))["m"]
+    return fill_lot(df, value, col, out or col)
+
+
 def lot_median(
     df: DataFrame, lot_col: str = "acre_lot", where: str = "is_sold", exact: bool = True
 ) -> float | None:
