@@ -30,7 +30,10 @@ DEFAULT_SEED = 42
 # Target rows per hash-prefix bucket of the exact split; the one bucket that
 # holds the cut-off is ordered in a single task.
 ROWS_PER_BUCKET = 200_000
-MAX_PREFIX_DIGITS = 6
+MAX_PREFIX_DIGITS = 5
+# Hard bound on the rows ordered in that one task; a bucket above it is
+# split further by a longer prefix.
+MAX_BUCKET_ROWS = 2_000_000
 
 
 def split_hash(key: str, seed: int) -> Column:
@@ -80,31 +83,38 @@ def split_exact(
     the first ranks are 'test'. The cut-off row is found without a global
     sort: rows are counted per hash prefix (uniform buckets, since the hash
     is), running totals over that small table locate the bucket holding the
-    cut-off, and only that bucket's rows are ordered. Rows are then labelled
-    by comparing with the cut-off, a map-only step.
+    cut-off, a longer prefix splits that bucket while it holds more than
+    ``MAX_BUCKET_ROWS`` rows, and only the final bucket's rows are ordered.
+    Rows are then labelled by comparing with the cut-off, a map-only step.
     """
     h, k = split_hash(key, seed), F.col(key)
     n = one_row(df.agg(F.count(F.lit(1)).alias("n")))["n"]
     t = exact_test_rows(n, test_fraction)
     if t == 0:
         return df.withColumn(out, F.lit("train"))
-    digits = prefix_digits(n)
-    hashed = df.select(h.alias("_h"), k.alias("_key")).withColumn(
-        "_b", F.substring("_h", 1, digits)
-    )
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        hashed.groupBy("_b")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    )
-    bucket = one_row(
-        buckets.where((F.col("_before") < t) & (F.col("_before") + F.col("_c") >= t))
-    )
-    rank = t - bucket["_before"]
+    hashed = df.select(h.alias("_h"), k.alias("_key"))
+    digits, prefix, rank = prefix_digits(n), "", t
+    # Narrow down to a hash-prefix bucket small enough to order in one task:
+    # count rows per longer prefix inside the current bucket, and find the
+    # bucket holding the cut-off rank by running totals over those counts.
+    while True:
+        rows = hashed.where(F.col("_h").startswith(prefix)) if prefix else hashed
+        before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        buckets = (
+            rows.groupBy(F.substring("_h", 1, digits).alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+        )
+        bucket = one_row(
+            buckets.where((F.col("_before") < rank) & (F.col("_before") + F.col("_c") >= rank))
+        )
+        prefix, rank = bucket["_b"], rank - bucket["_before"]
+        if bucket["_c"] <= MAX_BUCKET_ROWS or digits >= 32:
+            break
+        digits = min(digits + 2, 32)
     in_bucket = Window.orderBy("_h", "_key")
     cut = one_row(
-        hashed.where(F.col("_b") == bucket["_b"])
+        hashed.where(F.col("_h").startswith(prefix))
         .select("_h", "_key", F.row_number().over(in_bucket).alias("_r"))
         .where(F.col("_r") == rank)
     )

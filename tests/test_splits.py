@@ -42,3 +42,13 @@ def test_random_split_is_per_row_and_about_right(spark):
     assert all(a[k] == v for k, v in b.items())
     t = sum(v == "test" for v in a.values())
     assert abs(t - 0.2 * 20000) <= 4 * math.sqrt(0.16 * 20000)
+
+
+def test_exact_split_refines_large_buckets(spark, monkeypatch):
+    import estateprep.operators.split as S
+
+    base = _ids(spark, 3000)
+    expected = _assignment(split_exact(base))
+    monkeypatch.setattr(S, "MAX_BUCKET_ROWS", 5)
+    monkeypatch.setattr(S, "ROWS_PER_BUCKET", 1000)
+    assert _assignment(S.split_exact(base)) == expected
