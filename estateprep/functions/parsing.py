@@ -30,8 +30,8 @@ POSTAL_CODE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 SALE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SALE_DATE_FORMAT = "yyyy-MM-dd"
 
-# Dates a 64-bit nanosecond timestamp can hold; the single-machine
-# preparation treats sale dates outside this range as unusable.
+# Dates a 64-bit nanosecond timestamp can hold; the robust preparation
+# treats sale dates outside this range as unusable.
 NANOSECOND_DATE_BOUNDS = ("1677-09-22", "2262-04-11")
 
 PRICE_CASES = ("valid", "missing", "unparseable", "nonpositive")

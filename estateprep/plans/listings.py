@@ -1,6 +1,6 @@
 """Per-listing features and the shared cleaning of both preparations.
 
-Order matters and is kept from the original jobs:
+Order matters, and changes the results:
 
 1. Sold flag from the raw sale-date text (so unparseable dates count as sold).
 2. Store flag and coordinates by normalised postal code.
@@ -280,9 +280,9 @@ class CleanedListings:
         return self.rows("group_median")
 
     def robust_rows(self, price_strategy: str = "group_median") -> DataFrame:
-        """Rows of the single-machine preparation (sale dates bounded)."""
+        """Rows of the robust preparation (sale dates bounded to nanosecond timestamps)."""
         return self.rows(price_strategy, approx_fallbacks=False, date_bounds=NANOSECOND_DATE_BOUNDS)
 
     def standard_rows(self, price_strategy: str = "group_median") -> DataFrame:
-        """Rows of the cluster preparation (sketch fallbacks, any sale year)."""
+        """Rows of the standard preparation (sketch fallbacks, any sale year)."""
         return self.rows(price_strategy, approx_fallbacks=True)

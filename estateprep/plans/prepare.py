@@ -1,18 +1,18 @@
 """The two end-to-end preparations of model-ready listings.
 
-``robust`` (the single-machine recipe): exact medians, an exact-size
+``robust``: exact medians, an exact-size
 seeded 80/20 split, robust scaling fitted on train, eleven flat columns
 written as headered CSV folders.
 
-``standard`` (the cluster recipe): sketch fallback medians, a per-row
+``standard``: sketch fallback medians, a per-row
 seeded 80/20 split, scaling by the train sample deviation, the ten
 predictors assembled into one array, each split written as a single CSV
 file with the array flattened.
 
 Both read the same cleaned table (:class:`CleanedListings`), which can be
-built once and passed to both. Imputation runs before the split, as in the
-original jobs, so test rows do shape the fills; scaling statistics see
-train rows only.
+built once and passed to both. Imputation runs before the split, so test
+rows do shape the fills (documented leakage, kept for comparability of
+fills); scaling statistics see train rows only.
 """
 
 from __future__ import annotations

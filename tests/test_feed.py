@@ -38,7 +38,7 @@ def test_accepted_rows_are_typed_and_untrimmed(spark):
     assert (r["bed"], r["bath"], r["acre_lot"], r["house_size"], r["prev_sold_date"]) == (-2.0, 1.5, 0.002, 12.0, "2020-01-01")
 
 
-def test_rejects_have_reasons_and_original_text(spark):
+def test_rejects_have_reasons_and_stored_text(spark):
     rows = {r["line_no"]: r for r in rejected_lines(classify_lines(_lines(spark))).collect()}
     assert {n: r["reason"] for n, r in rows.items()} == {
         7: "bad_number", 8: "field_count", 9: "field_count", 10: "bad_number", 11: "field_count"}
