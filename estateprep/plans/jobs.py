@@ -422,15 +422,13 @@ def prepare_standard_group_first(spark: SparkSession, data_dir: str) -> DataFram
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust preparation's CSV folders read back by header, with their split."""
     result = _prepare_robust(spark, data_dir, "group_median")
-    root = result.paths["train"].rsplit("/", 1)[0]
-    return prepare.read_robust_output(spark, root)
+    return prepare.read_robust_output(spark, result.paths["train"].rsplit("/", 1)[0])
 
 
 def export_single_file_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard preparation's single-file CSV splits read back, with their split."""
     result = _prepare_standard(spark, data_dir, "group_median")
-    root = result.paths["train"].rsplit("/", 1)[0]
-    return prepare.read_standard_output(spark, root)
+    return prepare.read_standard_output(spark, result.paths["train"].rsplit("/", 1)[0])
 
 
 def validate_listing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

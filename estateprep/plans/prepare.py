@@ -51,14 +51,30 @@ class PreparedSplits:
     paths: dict[str, str] = field(default_factory=dict)
 
 
-def _observed_write(df: DataFrame, path: str, single_file: bool) -> int:
-    """Write headered CSV to ``path`` (replacing it) and return the rows written."""
+def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[str, int]:
+    """Write both splits in one pass as headered CSV folders ``split=train`` and ``split=test``.
+
+    Earlier output at ``output_dir`` is replaced. With ``one_file_each``,
+    rows are first gathered by split, so each folder gets exactly one data
+    file, and the two splits are written by two tasks in parallel. Returns
+    the rows written per split, counted while writing.
+    """
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        observed = observed.repartition(1)
-    observed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    observed = df.observe(
+        obs,
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "test").alias("test"),
+    )
+    if one_file_each:
+        observed = observed.repartition("split")
+    observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
+    counts = obs.get
+    return {"train": int(counts["train"]), "test": int(counts["test"])}
+
+
+def split_folder(output_dir: str, split: str) -> str:
+    """The folder holding one split of a preparation written to ``output_dir``."""
+    return f"{output_dir.rstrip('/')}/split={split}"
 
 
 # Cleaned tables written in this process, by input version (see _input_version).
@@ -111,9 +127,10 @@ def prepare_robust(
 ) -> PreparedSplits:
     """Exact split, robust scaling fitted on train, flat columns.
 
-    With ``output_dir``, writes ``train`` and ``test`` headered CSV folders
-    under it (flags as integers, null as an empty field) and reports the
-    row counts loaded, cleaned, train and test.
+    With ``output_dir``, writes the ``split=train`` and ``split=test``
+    headered CSV folders under it in one pass (flags as integers, null as
+    an empty field) and reports the row counts loaded, cleaned, train and
+    test.
     """
     rows = cleaned.robust_rows(price_strategy)
     split = split_exact(rows, "listing_id", test_fraction, seed)
@@ -121,14 +138,10 @@ def prepare_robust(
     out = model.transform(split).select(*ROBUST_COLUMNS)
     result = PreparedSplits(out)
     if output_dir:
-        counts = {"loaded": cleaned.n_loaded}
-        for part in ("train", "test"):
-            path = f"{output_dir.rstrip('/')}/{part}"
-            data = out.where(F.col("split") == part).drop("split")
-            counts[part] = _observed_write(data, path, single_file=False)
-            result.paths[part] = path
+        counts = {"loaded": cleaned.n_loaded, **_write_splits(out, output_dir, one_file_each=False)}
         counts["cleaned"] = counts["train"] + counts["test"]
         result.counts = counts
+        result.paths = {part: split_folder(output_dir, part) for part in ("train", "test")}
         log.info("prepare_robust rows: %s", counts)
     return result
 
@@ -142,9 +155,9 @@ def prepare_standard(
 ) -> PreparedSplits:
     """Per-row split, standard scaling fitted on train, assembled features.
 
-    With ``output_dir``, writes ``train`` and ``test`` folders holding one
-    headered CSV file each, the features flattened to ``f0 .. f9``, and
-    reports the train and test row counts.
+    With ``output_dir``, writes the ``split=train`` and ``split=test``
+    folders holding one headered CSV file each, the features flattened to
+    ``f0 .. f9``, and reports the train and test row counts.
     """
     rows = cleaned.standard_rows(price_strategy)
     split = split_random(rows, "listing_id", test_fraction, seed)
@@ -154,42 +167,30 @@ def prepare_standard(
     )
     result = PreparedSplits(out)
     if output_dir:
-        counts = {"loaded": cleaned.n_loaded}
-        for part in ("train", "test"):
-            path = f"{output_dir.rstrip('/')}/{part}"
-            flat = out.where(F.col("split") == part).select(
-                *flatten_features("features", len(MODEL_FEATURES)), "price"
-            )
-            counts[part] = _observed_write(flat, path, single_file=True)
-            result.paths[part] = path
-        result.counts = counts
-        log.info("prepare_standard rows: %s", counts)
+        flat = out.select("split", *flatten_features("features", len(MODEL_FEATURES)), "price")
+        result.counts = {"loaded": cleaned.n_loaded, **_write_splits(flat, output_dir, one_file_each=True)}
+        result.paths = {part: split_folder(output_dir, part) for part in ("train", "test")}
+        log.info("prepare_standard rows: %s", result.counts)
     return result
 
 
 def read_robust_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Both folders of :func:`prepare_robust` read back by header, with ``split``."""
-    parts = []
-    for part in ("train", "test"):
-        df = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("enforceSchema", "false")
-            .schema(ROBUST_CSV_SCHEMA)
-            .csv(f"{output_dir.rstrip('/')}/{part}")
-        )
-        parts.append(df.withColumn("split", F.lit(part)))
-    return parts[0].unionByName(parts[1]).select(*ROBUST_COLUMNS)
+    """Both folders of :func:`prepare_robust` read back by header; ``split`` comes from the folder."""
+    df = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
+        .schema(f"{ROBUST_CSV_SCHEMA}, split string")
+        .csv(output_dir)
+    )
+    return df.select(*ROBUST_COLUMNS)
 
 
 def read_standard_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Both single-file folders of :func:`prepare_standard` read back, with ``split``."""
-    parts = []
-    for part in ("train", "test"):
-        df = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("enforceSchema", "false")
-            .schema(FLAT_CSV_SCHEMA)
-            .csv(f"{output_dir.rstrip('/')}/{part}")
-        )
-        parts.append(df.select(F.lit(part).alias("split"), *df.columns))
-    return parts[0].unionByName(parts[1])
+    """Both single-file folders of :func:`prepare_standard` read back, ``split`` from the folder."""
+    df = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
+        .schema(f"{FLAT_CSV_SCHEMA}, split string")
+        .csv(output_dir)
+    )
+    return df.select("split", *[c for c in df.columns if c != "split"])

@@ -134,7 +134,7 @@ def test_preparations_write_their_folders(spark, folder, scratch):
     standard = prepare.prepare_standard(cleaned, f"{scratch}/standard")
     standard = prepare.prepare_standard(cleaned, f"{scratch}/standard")
     for part in ("train", "test"):
-        files = [f for f in os.listdir(f"{scratch}/standard/{part}") if f.startswith("part-")]
+        files = [f for f in os.listdir(f"{scratch}/standard/split={part}") if f.startswith("part-")]
         assert len(files) == 1
     robust = prepare.prepare_robust(cleaned, f"{scratch}/robust")
     assert robust.counts["train"] + robust.counts["test"] == robust.counts["cleaned"]
