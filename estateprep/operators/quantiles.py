@@ -190,7 +190,7 @@ def exact_quantiles(
     names: Sequence[str],
     count_name: str = "n",
     partitions: int | None = None,
-    max_counted_values: int = MAX_COUNTED_VALUES,
+    max_counted_values: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` for each group of ``keys``.
 
@@ -210,6 +210,8 @@ def exact_quantiles(
     repeatedly without recomputing.
     """
     keys = list(keys)
+    if max_counted_values is None:
+        max_counted_values = MAX_COUNTED_VALUES
     values = _value_counts(df, keys, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if keys:
