@@ -4,7 +4,6 @@ The listings, stores and centroids below are invented for the test.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from estateprep.operators.impute import impute_price
 from estateprep.operators.scale import fit_robust, fit_standard, robust_stats

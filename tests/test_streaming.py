@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from estateprep.streaming import listing_stream
 
