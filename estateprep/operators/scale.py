@@ -131,6 +131,13 @@ def assemble_features(cols: Sequence[str], out: str = "features") -> Column:
     return F.array(*[F.coalesce(F.col(c).cast("double"), nan) for c in cols]).alias(out)
 
 
+def to_vector(col: str | Column, out: str = "features") -> Column:
+    """An array of doubles as an MLlib vector (``VectorUDT``), NaN kept, for MLlib estimators."""
+    from pyspark.ml.functions import array_to_vector
+
+    return array_to_vector(F.col(col) if isinstance(col, str) else col).alias(out)
+
+
 def flatten_features(col: str, width: int, prefix: str = "f") -> list[Column]:
     """Columns ``f0 .. f{width-1}`` taken from an array column, in order."""
     return [F.col(col)[i].alias(f"{prefix}{i}") for i in range(width)]

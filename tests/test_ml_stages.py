@@ -20,3 +20,12 @@ def test_pipeline_matches_functions_and_round_trips(spark, scratch):
     loaded = PipelineModel.load(f"{scratch}/model")
     again = loaded.transform(df).orderBy("a", "b", "split").collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in got]
+
+
+def test_assembled_arrays_become_vectors(spark):
+    from estateprep.operators.scale import assemble_features, to_vector
+
+    df = spark.createDataFrame([(1.0, None), (2.0, 3)], "a double, b int")
+    vecs = df.select(to_vector(assemble_features(["a", "b"], "arr"))).collect()
+    assert [list(r[0]) for r in vecs][1] == [2.0, 3.0]
+    assert str(list(vecs[0][0])[1]) == "nan"
