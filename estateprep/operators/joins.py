@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a lookup side may have to be broadcast. Postal-code lookups are
-# bounded by the number of five-digit codes (100,000); statistics tables by
-# the number of groups. Beyond this the join shuffles both sides instead,
-# and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+# Most rows a lookup side may have to be broadcast (a few tens of MB for the
+# narrow lookups used here). Postal-code lookups are bounded by the number
+# of five-digit codes (100,000); statistics tables by the number of groups.
+# Beyond this the join shuffles both sides instead, and adaptive execution
+# splits skewed partitions.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
