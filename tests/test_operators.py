@@ -72,3 +72,16 @@ def test_parse_date_formats_and_bounds(spark):
     df = spark.createDataFrame([("2020-01-05",), ("03/15/2020",), ("3019-04-02",), ("x",)], "d string")
     out = [r[0] for r in df.select(parse_date("d", ("yyyy-MM-dd", "MM/dd/yyyy"), ("1677-09-22", "2262-04-11"))).collect()]
     assert out == [datetime.date(2020, 1, 5), datetime.date(2020, 3, 15), None, None]
+
+
+def test_joins_fall_back_to_shuffle_when_lookup_is_large(spark, people, monkeypatch):
+    import estateprep.operators.joins as J
+
+    dim = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0)], "code string, x double")
+    broadcast = sorted(tuple(r) for r in lookup_join(people, "k", dim, "code", {"x": "x"}).collect())
+    monkeypatch.setattr(J, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(J.broadcast_if_small, "__defaults__", (1,))
+    shuffled = lookup_join(people, "k", dim, "code", {"x": "x"})
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+    flags = membership_flag(people, "k", dim, "code", "hit").orderBy("id").collect()
+    assert [r["hit"] for r in flags] == [1, 1, 1, 0, 1, 1]

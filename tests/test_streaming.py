@@ -59,3 +59,19 @@ def test_clean_stream_gives_per_row_features(spark, scratch):
     assert [r["listing_id"] for r in out] == list(range(5))
     assert all(r["is_near_store"] == 1 and r["latitude"] == 18.0 and r["year_sold"] == 2020 for r in out)
     assert [r["price_valid"] for r in out] == [False, True, True, True, True]
+
+
+def test_late_and_out_of_order_files_are_all_taken(spark, scratch):
+    import datetime
+
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    os.makedirs(landing)
+    # Later captures land first; an old capture lands last, long after.
+    late = [(100 + i, 1, None, "sold", "1", 1.0, 1.0, None, "x", "c", "s", "1", 1.0, None,
+             datetime.datetime(2022, 1, 1), datetime.datetime(2024, 6, 1), "f") for i in range(3)]
+    _land(spark, _rows(range(10, 20)), landing, "new", 1_700_000_000)
+    listing_stream.ingest_incremental(spark, landing, table, ck)
+    _land(spark, late, landing, "late", 1_700_000_500)
+    listing_stream.ingest_incremental(spark, landing, table, ck)
+    ids = sorted(r[0] for r in listing_stream.read_table(spark, table).select("listing_id").collect())
+    assert ids == list(range(10, 20)) + [100, 101, 102]
