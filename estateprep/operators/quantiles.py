@@ -10,7 +10,7 @@ those counts. Larger groups are ranked without ever gathering a group:
 1. Range-partition the (group, value, count) rows by (group, value). The
    range partitioner samples the data, so a hot group is spread over many
    partitions, each holding a contiguous run of the sort order.
-2. Cut the lineage (reliable checkpoint) so partition numbers are fixed.
+2. Write them once to the shared work folder so partition numbers are fixed.
 3. Count per (partition, group); a running sum over that small table gives
    each partition's rank offset within its group, and a windowed running
    sum inside each (partition, group) run gives every row its exact rank
@@ -75,7 +75,7 @@ def rank_spans(
     ranged = rows.repartitionByRange(n_parts, *keys, *order).withColumn(
         "_part", F.spark_partition_id()
     )
-    ranged = materialize(ranged)
+    ranged = materialize(ranged, "ranked-values")
 
     per_part = ranged.groupBy("_part", *keys).agg(F.sum(weight).alias("_pw"))
     group = Window.partitionBy(*keys)
@@ -238,7 +238,7 @@ def exact_quantiles(
                 F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
                 *[F.col(n) for n in names],
             )
-        return materialize(result)
+        return materialize(result, "quantiles")
     finally:
         values.unpersist()
 

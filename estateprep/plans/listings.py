@@ -197,7 +197,7 @@ class CleanedListings:
         firsts = group_first_price(features).select(
             *GROUP_KEYS, F.col("picked_price").alias("group_first")
         )
-        group_stats = materialize(group_medians.join(firsts, list(GROUP_KEYS), "full"))
+        group_stats = materialize(group_medians.join(firsts, list(GROUP_KEYS), "full"), "group-stats")
         lookup = broadcast_if_small(
             group_stats.select(
                 F.col("bed").alias("_gb"), F.col("bath").alias("_gt"),

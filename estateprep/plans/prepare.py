@@ -60,13 +60,13 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
     the rows written per split, counted while writing.
     """
     obs = Observation()
+    if one_file_each:
+        df = df.repartition("split")
     observed = df.observe(
         obs,
         F.count_if(F.col("split") == "train").alias("train"),
         F.count_if(F.col("split") == "test").alias("test"),
     )
-    if one_file_each:
-        observed = observed.repartition("split")
     observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
     counts = obs.get
     return {"train": int(counts["train"]), "test": int(counts["test"])}

@@ -80,12 +80,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the work folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once to a fresh Parquet table in the work folder and read it back.
 
-    Used where later steps must see exactly the same rows twice (for
-    example partition numbers assigned after a range shuffle), and where a
-    lost executor must not force a long recomputation.
+    This cuts the lineage: later steps see exactly the same rows however
+    often they read them (for example partition numbers assigned after a
+    range shuffle), and a lost executor never forces a recomputation of
+    what came before. Parquet keeps the copy columnar and compressed.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
