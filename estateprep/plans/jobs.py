@@ -22,7 +22,7 @@ from ..functions.parsing import (
     year_or_zero,
 )
 from ..operators import enrich, impute, scale, split, validate
-from ..operators.joins import broadcast_if_small, one_row
+from ..operators.joins import one_row
 from ..operators.quantiles import exact_median
 from ..session import new_work_path
 from ..sources import feed
@@ -258,20 +258,15 @@ def approx_global_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with its (bed, bath) group's median valid price."""
     parsed = _parsed(spark, data_dir)
-    medians = broadcast_if_small(
-        impute.group_price_medians(parsed).select(
-            F.col("bed").alias("_b"), F.col("bath").alias("_t"), "median_price"
-        )
-    )
-    joined = parsed.join(
-        medians, (F.col("bed") == F.col("_b")) & (F.col("bath") == F.col("_t")), "left"
+    joined = impute.with_group_median(
+        parsed, impute.GROUP_KEYS, "price", F.col("price_valid"), "group_median_price"
     )
     return joined.select(
         "listing_id",
         "bed",
         "bath",
         F.when(F.col("price_valid"), F.col("price")).alias("price"),
-        F.col("median_price").cast("double").alias("group_median_price"),
+        F.col("group_median_price").cast("double").alias("group_median_price"),
     )
 
 
