@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .enrich import attach_group_stats
-from .joins import broadcast_if_small, one_row
+from .joins import one_row
 from .quantiles import approx_quantiles, exact_median, exact_quantiles
 
 GROUP_KEYS = ("bed", "bath")
@@ -113,18 +113,10 @@ def fill_price(
     keys = list(keys)
     fallback = F.lit(global_value).cast("double")
     if group_values is not None:
-        lookup = broadcast_if_small(
-            group_values.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_fill")
-        )
-        cond = None
-        for k in keys:
-            eq = F.col(k) == F.col(f"_g_{k}")
-            cond = eq if cond is None else cond & eq
-        joined = df.join(lookup, cond, "left").drop(*[f"_g_{k}" for k in keys])
-        group_fill = F.col("_fill")
+        joined = attach_group_stats(df, group_values.select(*keys, "_fill"), keys)
     else:
         joined = df.withColumn("_fill", F.lit(None).cast("double"))
-        group_fill = F.col("_fill")
+    group_fill = F.col("_fill")
     valid = F.col(valid_col)
     filled = F.when(valid, F.col(price_col)).otherwise(F.coalesce(group_fill, fallback))
     result = joined.withColumn("_filled", filled)

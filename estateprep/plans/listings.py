@@ -33,9 +33,8 @@ from ..functions.parsing import (
     within_dates,
     year_or_zero,
 )
-from ..operators.enrich import coordinate_lookup, near_store_flag
+from ..operators.enrich import attach_group_stats, coordinate_lookup, near_store_flag
 from ..operators.impute import GROUP_KEYS, group_first_price
-from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import APPROX_ACCURACY, exact_quantiles
 from ..session import materialize, new_work_path
 from ..sources.tables import ListingInputs
@@ -198,15 +197,8 @@ class CleanedListings:
             *GROUP_KEYS, F.col("picked_price").alias("group_first")
         )
         group_stats = materialize(group_medians.join(firsts, list(GROUP_KEYS), "full"), "group-stats")
-        lookup = broadcast_if_small(
-            group_stats.select(
-                F.col("bed").alias("_gb"), F.col("bath").alias("_gt"),
-                "group_median", "group_first",
-            )
-        )
         table = (
-            features.where(kept)
-            .join(lookup, (F.col("bed") == F.col("_gb")) & (F.col("bath") == F.col("_gt")), "left")
+            attach_group_stats(features.where(kept), group_stats, list(GROUP_KEYS))
             .select(
                 "listing_id", "bed", "bath",
                 F.col("acre_lot").alias("acre_lot_in"),
