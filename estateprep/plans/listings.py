@@ -35,6 +35,7 @@ from ..functions.parsing import (
 )
 from ..operators.enrich import attach_group_stats, coordinate_lookup, near_store_flag
 from ..operators.impute import GROUP_KEYS, group_first_price
+from ..operators.joins import one_row
 from ..operators.quantiles import APPROX_ACCURACY, exact_quantiles
 from ..session import materialize, new_work_path
 from ..sources.tables import ListingInputs
@@ -155,19 +156,22 @@ class CleanedListings:
         has_keys = F.col("bed").isNotNull() & F.col("bath").isNotNull()
         sold_lot = kept & (F.col("is_sold") == 1) & F.col("acre_lot").isNotNull()
 
-        # Parse and look up once; the sketch fallbacks and the loaded count
-        # are gathered while writing.
+        # Parse and look up once; the loaded count is gathered while writing.
         features_path = new_work_path(spark, "listing-features")
         totals = Observation("listing_totals")
-        features.observe(
-            totals,
-            F.count(F.lit(1)).alias("n_loaded"),
-            F.percentile_approx(F.when(valid, F.col("price")), 0.5, APPROX_ACCURACY).alias("price"),
-            F.percentile_approx(F.when(sold_lot, F.col("acre_lot")), 0.5, APPROX_ACCURACY).alias("lot"),
-        ).write.parquet(features_path)
-        approx = totals.get
+        features.observe(totals, F.count(F.lit(1)).alias("n_loaded")).write.parquet(features_path)
+        n_loaded = int(totals.get["n_loaded"])
         features = spark.read.parquet(features_path)
 
+        # Sketch fallbacks: partial sketches combine map-side and merge on an
+        # executor; only the two values reach the driver.
+        approx = one_row(
+            features.agg(
+                F.percentile_approx(F.when(valid, F.col("price")), 0.5, APPROX_ACCURACY).alias("price"),
+                F.percentile_approx(F.when(sold_lot, F.col("acre_lot")), 0.5, APPROX_ACCURACY).alias("lot"),
+            )
+        )
+
         # One pass for every exact median: per-group prices, all prices and
         # the lots of kept sold rows, stacked under a statistic name.
         zero = F.lit(0.0)
@@ -212,7 +216,7 @@ class CleanedListings:
         table.write.parquet(path)
         return cls(
             table=spark.read.parquet(path),
-            n_loaded=int(approx["n_loaded"]),
+            n_loaded=n_loaded,
             price_median=scalars.get("all"),
             price_median_approx=approx["price"],
             lot_median=scalars.get("lot"),
