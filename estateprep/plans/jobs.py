@@ -27,6 +27,7 @@ from ..operators.quantiles import exact_median
 from ..session import new_work_path
 from ..sources import feed
 from ..sources.tables import CENTROIDS, FEED_LINES, STORES, read_listings, read_table
+from ..sources.tables import LISTINGS as LISTINGS_TABLE
 from . import prepare
 from .listings import (
     FEATURE_COLUMNS,
@@ -431,6 +432,28 @@ def validate_listing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.validate_inputs(spark, data_dir)
 
 
+# --- Repeated deliveries ---------------------------------------------------
+
+
+def repeated_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing records delivered more than once: equal in every column but the id.
+
+    Copies of one record count several times in every statistic and can
+    land on both sides of a split. One row per repeated record: its first
+    (smallest) listing id, its property and the number of copies. Grouping
+    on all columns combines map-side, so a record delivered very many times
+    costs no more than any other.
+    """
+    listings = read_table(spark, data_dir, LISTINGS_TABLE)
+    content = [c for c in listings.columns if c != "listing_id"]
+    return (
+        listings.groupBy(*content)
+        .agg(F.min("listing_id").alias("first_listing_id"), F.count(F.lit(1)).alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+        .select("first_listing_id", "property_id", "n_copies")
+    )
+
+
 # --- Landed feed lines ------------------------------------------------------
 
 

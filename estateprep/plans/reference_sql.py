@@ -448,3 +448,14 @@ FROM judged WHERE reason IS NULL"""
 
 LISTING_FEED_REJECTS_SQL = f"""WITH {_FEED_CTE}
 SELECT feed_file, line_no, reason, line FROM judged WHERE reason IS NOT NULL"""
+
+_LISTING_CONTENT = (
+    "property_id, brokered_by, status, price, bed, bath, acre_lot, street, city, state, "
+    "zip_code, house_size, prev_sold_date, captured_at, ingested_at, feed_file"
+)
+
+REPEATED_LISTING_RECORDS_SQL = f"""
+SELECT min(listing_id) AS first_listing_id, property_id, count(*) AS n_copies
+FROM realty_listings
+GROUP BY {_LISTING_CONTENT}
+HAVING count(*) > 1"""

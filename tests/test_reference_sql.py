@@ -44,6 +44,7 @@ CASES = {
     "validate_listing_inputs": sql.VALIDATED_INPUTS_SQL,
     "ingest_listing_feed": sql.INGESTED_LISTING_FEED_SQL,
     "listing_feed_rejects": sql.LISTING_FEED_REJECTS_SQL,
+    "repeated_listing_records": sql.REPEATED_LISTING_RECORDS_SQL,
 }
 
 DATA_SETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
