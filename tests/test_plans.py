@@ -33,3 +33,32 @@ def test_group_stats_join_does_not_shuffle_listings_by_hot_key(spark):
 def test_exact_medians_use_no_whole_group_window(spark):
     tree = _formatted(jobs.bed_bath_price_medians(spark, data_dir("sf0.001"))).split("\n\n")[0]
     assert "percentile" not in tree.lower() and "median(" not in tree.lower()
+
+
+def _tree(df):
+    return _formatted(df).split("\n\n")[0]
+
+
+def test_feed_parse_is_map_only(spark):
+    from estateprep.sources.feed import classify_lines
+    from estateprep.sources.tables import read_table
+
+    tree = _tree(classify_lines(read_table(spark, data_dir("sf0.001"), "listing_feed_lines")))
+    assert "Exchange" not in tree and "Python" not in tree
+
+
+def test_per_row_split_and_preset_rows_are_map_only(spark):
+    from estateprep.operators.split import split_random
+    from estateprep.plans import prepare
+
+    cleaned = prepare.load_cleaned(spark, data_dir("sf0.001"))
+    tree = _tree(split_random(cleaned.standard_rows()))
+    assert "Exchange" not in tree and "Window" not in tree
+    robust = prepare.prepare_robust(cleaned).rows
+    tree = _tree(robust)
+    assert "Exchange" not in tree and "Window" not in tree and "Python" not in tree
+
+
+def test_repeated_records_combine_map_side(spark):
+    tree = _tree(jobs.repeated_listing_records(spark, data_dir("sf0.001")))
+    assert tree.count("HashAggregate") == 2 and tree.count("Exchange") == 1
