@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Most rows a lookup side may have to be broadcast (a few tens of MB for the
@@ -34,3 +36,20 @@ def one_row(df: DataFrame) -> dict:
     if len(rows) != 1:
         raise ValueError(f"expected exactly one row, got {len(rows)}")
     return rows[0].asDict()
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """A small DataFrame of report rows built from literals, without a Python data transfer.
+
+    ``schema`` is a list of (name, Spark SQL type) pairs; ``rows`` hold
+    already computed scalars (a handful of counts or names).
+    """
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, schema)]) for row in rows
+    ]
+    if not structs:
+        empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in schema])
+        return spark.range(1).select(F.inline(F.array(empty))).limit(0)
+    return spark.range(1).select(F.inline(F.array(*structs)))

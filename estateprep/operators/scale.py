@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import literal_rows
 from .quantiles import APPROX_ACCURACY, approx_quantiles, exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -35,8 +36,9 @@ def stack_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _with_all_features(stats: DataFrame, features: Sequence[str]) -> DataFrame:
     """Left-join statistics onto the fixed feature list so every feature has a row."""
-    spark = stats.sparkSession
-    names = spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
+    names = literal_rows(
+        stats.sparkSession, [(f, i) for i, f in enumerate(features)], [("feature", "string"), ("_pos", "int")]
+    )
     return names.join(stats, "feature", "left").orderBy("_pos").drop("_pos")
 
 

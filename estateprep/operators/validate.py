@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import postal_code
 from ..sources.tables import CENTROIDS, LISTINGS, REQUIRED_COLUMNS, STORES, read_table
+from .joins import literal_rows
 
-CHECK_SCHEMA = "table_name string, check string, passed boolean, offending bigint"
+CHECK_COLUMNS = [("table_name", "string"), ("check", "string"), ("passed", "boolean"), ("offending", "bigint")]
 
 
 def duplicate_code_rows(centroids: DataFrame, zip_col: str = "zip") -> int:
@@ -42,7 +43,7 @@ def validation_results(spark: SparkSession, data_dir: str) -> list[tuple[str, st
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation report as a DataFrame, one row per check."""
-    return spark.createDataFrame(validation_results(spark, data_dir), CHECK_SCHEMA)
+    return literal_rows(spark, validation_results(spark, data_dir), CHECK_COLUMNS)
 
 
 class InputValidationError(ValueError):

@@ -22,7 +22,7 @@ from ..functions.parsing import (
     year_or_zero,
 )
 from ..operators import enrich, impute, scale, split, validate
-from ..operators.joins import one_row
+from ..operators.joins import literal_rows, one_row
 from ..operators.quantiles import exact_median
 from ..session import new_work_path
 from ..sources import feed
@@ -229,7 +229,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("train", counts["cleaned"] - test),
         ("test", test),
     ]
-    return spark.createDataFrame(rows, "stage string, n_rows bigint")
+    return literal_rows(spark, rows, [("stage", "string"), ("n_rows", "bigint")])
 
 
 def bed_bath_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
