@@ -81,18 +81,22 @@ def parse_price(c: str | Column) -> Column:
     return F.when(~is_missing_text(c), parse_decimal(money_text(c)))
 
 
-def price_case(c: str | Column) -> Column:
-    """'missing', 'unparseable', 'nonpositive' or 'valid' for raw price text."""
-    c = _col(c)
-    value = parse_decimal(money_text(c))
+def classify_price(missing: Column, number: Column) -> Column:
+    """Price class from the missing-text flag and the parsed number of the same text."""
     return (
-        F.when(is_missing_text(c), F.lit("missing"))
-        .when(value.isNull(), F.lit("unparseable"))
-        .when(value <= 0, F.lit("nonpositive"))
+        F.when(missing, F.lit("missing"))
+        .when(number.isNull(), F.lit("unparseable"))
+        .when(number <= 0, F.lit("nonpositive"))
         .otherwise(F.lit("valid"))
     )
 
 
+def price_case(c: str | Column) -> Column:
+    """'missing', 'unparseable', 'nonpositive' or 'valid' for raw price text."""
+    c = _col(c)
+    return classify_price(is_missing_text(c), parse_decimal(money_text(c)))
+
+
 def invalid_mask(c: str | Column) -> Column:
     """True where a parsed value is null or not positive. Never null."""
     c = _col(c)

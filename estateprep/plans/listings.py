@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (
     NANOSECOND_DATE_BOUNDS,
+    classify_price,
+    is_missing_text,
+    money_text,
     month_or_zero,
     nan_to_null,
-    parse_price,
+    parse_decimal,
     parse_sale_date,
     postal_code,
     presence_flag,
-    price_case,
     within_dates,
     year_or_zero,
 )
@@ -74,7 +76,10 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
     is_sold, sold_date, price, price_case, price_valid`` (NaN measures
     become null).
     """
-    return listings.select(
+    # The price text is cleaned and parsed once; price and its class both
+    # read the result (the two projections stay separate because the parsed
+    # number is used several times).
+    staged = listings.select(
         "listing_id",
         nan_to_null("bed").alias("bed"),
         nan_to_null("bath").alias("bath"),
@@ -83,8 +88,14 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
         postal_code("zip_code").alias("zip_code_int"),
         presence_flag("prev_sold_date").alias("is_sold"),
         parse_sale_date("prev_sold_date").alias("sold_date"),
-        parse_price("price").alias("price"),
-        price_case("price").alias("price_case"),
+        is_missing_text("price").alias("_missing"),
+        parse_decimal(money_text("price")).alias("_number"),
+    )
+    missing, number = F.col("_missing"), F.col("_number")
+    return staged.select(
+        "listing_id", "bed", "bath", "acre_lot", "house_size", "zip_code_int", "is_sold", "sold_date",
+        F.when(~missing, number).alias("price"),
+        classify_price(missing, number).alias("price_case"),
     ).withColumn("price_valid", F.col("price_case") == F.lit("valid"))
 
 
