@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (
     nan_to_null,
-    parse_price,
     parse_sale_date,
     postal_code,
     presence_flag,
-    price_case,
     month_or_zero,
     year_or_zero,
 )
@@ -38,6 +36,7 @@ from .listings import (
     drop_incomplete,
     is_complete,
     parse_listing_columns,
+    with_parsed_price,
 )
 
 
@@ -111,11 +110,9 @@ def coordinate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_store_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median valid price of listings with and without a store in their postal code."""
-    listings = _listings(spark, data_dir).select(
-        postal_code("zip_code").alias("zip_code_int"),
-        parse_price("price").alias("price"),
-        (price_case("price") == "valid").alias("price_valid"),
-    )
+    listings = with_parsed_price(
+        _listings(spark, data_dir).select(postal_code("zip_code").alias("zip_code_int"), "price")
+    ).withColumn("price_valid", F.col("price_case") == "valid")
     flagged = enrich.near_store_flag(listings, _stores(spark, data_dir))
     counts = flagged.groupBy("is_near_store").agg(
         F.count(F.lit(1)).alias("n_listings"),
@@ -137,12 +134,8 @@ def near_store_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: raw price text, parsed value and its validity class."""
-    return _listings(spark, data_dir).select(
-        "listing_id",
-        F.col("price").alias("raw_price"),
-        parse_price("price").alias("price"),
-        price_case("price").alias("price_case"),
-    )
+    raw = _listings(spark, data_dir).select("listing_id", F.col("price").alias("raw_price"))
+    return with_parsed_price(raw, "raw_price")
 
 
 def parse_sold_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +182,9 @@ def incomplete_listing_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_validity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing, sold and price-class counts, and whether any price stays unfilled."""
-    parsed = _listings(spark, data_dir).select(
-        presence_flag("prev_sold_date").alias("is_sold"),
-        price_case("price").alias("case"),
+    parsed = with_parsed_price(
+        _listings(spark, data_dir).select(presence_flag("prev_sold_date").alias("is_sold"), "price"),
+        case="case",
     )
     case = F.col("case")
     totals = parsed.agg(

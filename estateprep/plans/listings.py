@@ -69,6 +69,24 @@ CLEAN_COLUMNS = (
 )
 
 
+def with_parsed_price(
+    df: DataFrame, raw: str = "price", price: str = "price", case: str = "price_case"
+) -> DataFrame:
+    """Add the parsed price and its class, cleaning and parsing the text once.
+
+    The missing flag and parsed number are computed in their own projection
+    (kept separate by the optimizer because the number is used several
+    times), then the value and its class are read from them.
+    """
+    staged = df.withColumns(
+        {"_missing": is_missing_text(raw), "_number": parse_decimal(money_text(raw))}
+    )
+    missing, number = F.col("_missing"), F.col("_number")
+    return staged.withColumns(
+        {price: F.when(~missing, number), case: classify_price(missing, number)}
+    ).drop("_missing", "_number")
+
+
 def parse_listing_columns(listings: DataFrame) -> DataFrame:
     """Typed per-row columns of raw listings, before any lookup.
 
@@ -76,10 +94,7 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
     is_sold, sold_date, price, price_case, price_valid`` (NaN measures
     become null).
     """
-    # The price text is cleaned and parsed once; price and its class both
-    # read the result (the two projections stay separate because the parsed
-    # number is used several times).
-    staged = listings.select(
+    typed = listings.select(
         "listing_id",
         nan_to_null("bed").alias("bed"),
         nan_to_null("bath").alias("bath"),
@@ -88,15 +103,13 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
         postal_code("zip_code").alias("zip_code_int"),
         presence_flag("prev_sold_date").alias("is_sold"),
         parse_sale_date("prev_sold_date").alias("sold_date"),
-        is_missing_text("price").alias("_missing"),
-        parse_decimal(money_text("price")).alias("_number"),
+        F.col("price").alias("_raw_price"),
+    )
+    return (
+        with_parsed_price(typed, "_raw_price")
+        .drop("_raw_price")
+        .withColumn("price_valid", F.col("price_case") == F.lit("valid"))
     )
-    missing, number = F.col("_missing"), F.col("_number")
-    return staged.select(
-        "listing_id", "bed", "bath", "acre_lot", "house_size", "zip_code_int", "is_sold", "sold_date",
-        F.when(~missing, number).alias("price"),
-        classify_price(missing, number).alias("price_case"),
-    ).withColumn("price_valid", F.col("price_case") == F.lit("valid"))
 
 
 def derive_features(
