@@ -27,11 +27,10 @@ from .joins import one_row
 DEFAULT_TEST_FRACTION = 0.2
 DEFAULT_SEED = 42
 
-# Target rows per hash-prefix bucket of the exact split; the one bucket that
-# holds the cut-off is ordered in a single task.
-ROWS_PER_BUCKET = 200_000
-MAX_PREFIX_DIGITS = 5
-# Hard bound on the rows ordered in that one task; a bucket above it is
+# Hex digits of the first hash-prefix histogram of the exact split: at most
+# about a million buckets, small enough to total in one task.
+FIRST_PREFIX_DIGITS = 5
+# Most rows ordered in one task to find the cut-off; a bucket above it is
 # split further by a longer prefix.
 MAX_BUCKET_ROWS = 2_000_000
 
@@ -62,14 +61,6 @@ def exact_test_rows(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int
     return math.ceil(Fraction(str(test_fraction)) * n)
 
 
-def prefix_digits(n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Hex digits of the hash prefix that keep buckets near ``rows_per_bucket`` rows."""
-    digits = 1
-    while n / 16**digits > rows_per_bucket and digits < MAX_PREFIX_DIGITS:
-        digits += 1
-    return digits
-
-
 def split_exact(
     df: DataFrame,
     key: str = "listing_id",
@@ -81,19 +72,16 @@ def split_exact(
 
     ``key`` must be unique and non-null. Rows are ranked by (hash, key) and
     the first ranks are 'test'. The cut-off row is found without a global
-    sort: rows are counted per hash prefix (uniform buckets, since the hash
-    is), running totals over that small table locate the bucket holding the
-    cut-off, a longer prefix splits that bucket while it holds more than
-    ``MAX_BUCKET_ROWS`` rows, and only the final bucket's rows are ordered.
-    Rows are then labelled by comparing with the cut-off, a map-only step.
+    sort: one pass counts rows per hash prefix (uniform buckets, since the
+    hash is); running totals over that small table give the row count, the
+    number of test rows and the bucket holding the cut-off; a longer prefix
+    splits that bucket while it holds more than ``MAX_BUCKET_ROWS`` rows,
+    and only the final bucket's rows are ordered. Rows are then labelled by
+    comparing with the cut-off, a map-only step.
     """
     h, k = split_hash(key, seed), F.col(key)
-    n = one_row(df.agg(F.count(F.lit(1)).alias("n")))["n"]
-    t = exact_test_rows(n, test_fraction)
-    if t == 0:
-        return df.withColumn(out, F.lit("train"))
     hashed = df.select(h.alias("_h"), k.alias("_key"))
-    digits, prefix, rank = prefix_digits(n), "", t
+    digits, prefix, rank = FIRST_PREFIX_DIGITS, "", None
     # Narrow down to a hash-prefix bucket small enough to order in one task:
     # count rows per longer prefix inside the current bucket, and find the
     # bucket holding the cut-off rank by running totals over those counts.
@@ -104,10 +92,20 @@ def split_exact(
             rows.groupBy(F.substring("_h", 1, digits).alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"))
             .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+            .persist()
         )
-        bucket = one_row(
-            buckets.where((F.col("_before") < rank) & (F.col("_before") + F.col("_c") >= rank))
-        )
+        try:
+            if rank is None:
+                # First level: the row count comes from the same histogram.
+                n = buckets.agg(F.sum("_c").alias("n")).first()["n"] or 0
+                rank = exact_test_rows(n, test_fraction)
+                if rank == 0:
+                    return df.withColumn(out, F.lit("train"))
+            bucket = one_row(
+                buckets.where((F.col("_before") < rank) & (F.col("_before") + F.col("_c") >= rank))
+            )
+        finally:
+            buckets.unpersist()
         prefix, rank = bucket["_b"], rank - bucket["_before"]
         if bucket["_c"] <= MAX_BUCKET_ROWS or digits >= 32:
             break

@@ -50,5 +50,5 @@ def test_exact_split_refines_large_buckets(spark, monkeypatch):
     base = _ids(spark, 3000)
     expected = _assignment(split_exact(base))
     monkeypatch.setattr(S, "MAX_BUCKET_ROWS", 5)
-    monkeypatch.setattr(S, "ROWS_PER_BUCKET", 1000)
+    monkeypatch.setattr(S, "FIRST_PREFIX_DIGITS", 1)
     assert _assignment(S.split_exact(base)) == expected
