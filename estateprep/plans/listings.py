@@ -74,17 +74,18 @@ def with_parsed_price(
 ) -> DataFrame:
     """Add the parsed price and its class, cleaning and parsing the text once.
 
-    The missing flag and parsed number are computed in their own projection
-    (kept separate by the optimizer because the number is used several
-    times), then the value and its class are read from them.
+    The missing flag, the text without '$' and ',' and the parsed number
+    are each computed in their own projection (the optimizer keeps them
+    separate because each is used more than once), then the value and its
+    class are read from them.
     """
     staged = df.withColumns(
-        {"_missing": is_missing_text(raw), "_number": parse_decimal(money_text(raw))}
-    )
+        {"_missing": is_missing_text(raw), "_money": money_text(raw)}
+    ).withColumn("_number", parse_decimal("_money"))
     missing, number = F.col("_missing"), F.col("_number")
     return staged.withColumns(
         {price: F.when(~missing, number), case: classify_price(missing, number)}
-    ).drop("_missing", "_number")
+    ).drop("_missing", "_money", "_number")
 
 
 def parse_listing_columns(listings: DataFrame) -> DataFrame:
