@@ -62,8 +62,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     content = cleaned.where(
         ~F.col("_c").rlike(r"^\s*\z") & (F.col("_c") != F.lit(FEED_HEADER))
     )
-    shaped = F.col("_c").rlike(LINE_PATTERN)
-    parsed = content.withColumn(
+    # The shape check runs once per line; parsing and the reject reason read it.
+    checked = content.withColumn("_shaped", F.col("_c").rlike(LINE_PATTERN))
+    shaped = F.col("_shaped")
+    parsed = checked.withColumn(
         "_f",
         F.when(
             shaped,
