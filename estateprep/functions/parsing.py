@@ -22,8 +22,8 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
 # A postal code: digits with an optional all-zero fraction, so that
-# '08431', '8431' and '8431.0' are the same code.
-POSTAL_CODE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# '08431', '8431' and '8431.0' are the same code; group 1 is the number.
+POSTAL_CODE_PATTERN = r"^([+-]?[0-9]+)(\.0+)?$"
 
 # The only date layout accepted for a previous sale: four-digit year,
 # two-digit month and day.
@@ -143,9 +143,8 @@ def postal_code(c: str | Column) -> Column:
     suffix and padding never change a code. ZIP+4 text, empty text and
     junk give null, which matches nothing in a join.
     """
-    trimmed = F.trim(_col(c))
-    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
-    return F.when(trimmed.rlike(POSTAL_CODE_PATTERN), whole.try_cast("int"))
+    whole = F.regexp_extract(F.trim(_col(c)), POSTAL_CODE_PATTERN, 1)
+    return F.when(whole != F.lit(""), whole.try_cast("int"))
 
 
 def parse_sale_date(c: str | Column) -> Column:
