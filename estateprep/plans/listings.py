@@ -183,7 +183,7 @@ class CleanedListings:
 
         # Parse and look up once; the loaded count is gathered while writing.
         features_path = new_work_path(spark, "listing-features")
-        totals = Observation("listing_totals")
+        totals = Observation()
         features.observe(totals, F.count(F.lit(1)).alias("n_loaded")).write.parquet(features_path)
         n_loaded = int(totals.get["n_loaded"])
         features = spark.read.parquet(features_path)
