@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estateprep.llm import licenses, mixing, quality, secrets, sharding
+from estateprep.llm import chunk_dedup, licenses, mixing, quality, secrets, sharding, suffix_dedup
 from estateprep.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -67,3 +67,22 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(spans).alias("spans"),
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that came earlier."""
+    removed = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return removed.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that came earlier, found by chunks."""
+    removed = chunk_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
+    gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return removed.select("doc_id", "n_bytes", gone.alias("n_removed"), "spans", "text")

@@ -12,7 +12,13 @@ from estateprep.session import new_work_path
 # Words are runs of anything but ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How written() runs: the shuffle files behind a table go once it is
+# written, so that the disk holds one step's shuffle at a time, and Python
+# workers get texts in small batches.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def text_or_empty(text: Column) -> Column:
@@ -32,20 +38,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then never repeat the work or depend on a lost executor.
-    The shuffle files behind the table are dropped once it is written, so
-    the disk holds one step's shuffle at a time.
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    before = spark.conf.get(_CLEAN_UP, None)
-    spark.conf.set(_CLEAN_UP, "true")
+    before = {name: spark.conf.get(name, None) for name in _WHILE_WRITING}
+    for name, value in _WHILE_WRITING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(_CLEAN_UP)
-        else:
-            spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
