@@ -31,8 +31,8 @@ from estateprep.llm.fingerprints import Hasher
 # One random value per byte, for the rolling hash.
 GEAR = np.random.RandomState(7).randint(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WINDOW = 16
-# A cut after one window in 2**CUT_BITS: chunks of 32 bytes on average.
-CUT_BITS = 5
+# A cut after one window in 2**CUT_BITS: chunks of 16 bytes on average.
+CUT_BITS = 4
 LONGEST_CHUNK = 1024
 
 
@@ -74,7 +74,7 @@ def _digests(block: Block) -> np.ndarray:
 
 
 def remove_repeated_chunks(
-    documents: DataFrame, least: int = 128, key: str = "doc_id"
+    documents: DataFrame, least: int = 100, key: str = "doc_id"
 ) -> DataFrame:
     """Remove runs of repeated chunks that are ``least`` bytes long or more.
 

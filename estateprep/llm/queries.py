@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estateprep.llm import chunk_dedup, licenses, mixing, quality, secrets, sharding, suffix_dedup
+from estateprep.llm import (
+    chunk_dedup,
+    licenses,
+    mixing,
+    ngram_join,
+    quality,
+    secrets,
+    sharding,
+    suffix_dedup,
+)
 from estateprep.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -86,3 +95,8 @@ def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = chunk_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return removed.select("doc_id", "n_bytes", gone.alias("n_removed"), "spans", "text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
