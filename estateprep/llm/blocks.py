@@ -54,27 +54,34 @@ def make_blocks(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     return written(ordered.mapInArrow(_pack, schema), "blocks")
 
 
+def cut_batch(batch: pa.RecordBatch, ids: str) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """Slices of a batch of texts with the blocks they make, of BLOCK_BYTES or one document."""
+    text = batch.column("text").fill_null("").cast(pa.binary())
+    ends = np.cumsum(np.array(pa.compute.binary_length(text), np.int64))
+    first = 0
+    while first < len(text):
+        start = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_BYTES, "right")))
+        body = np.frombuffer(b"".join(text.slice(first, last - first).to_pylist()), np.uint8)
+        part = batch.slice(first, last - first)
+        yield part, Block(part.column(ids), ends[first:last] - start, body)
+        first = last
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        text = batch.column("text").cast(pa.binary())
-        ends = np.cumsum(np.array(pa.compute.binary_length(text), np.int64))
-        first = 0
-        while first < len(text):
-            start = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_BYTES, "right")))
-            body = b"".join(text.slice(first, last - first).to_pylist())
-            ids = batch.column("id").slice(first, last - first)
+        for _, block in cut_batch(batch, "id"):
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([block], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                    pa.array([(ends[first:last] - start).astype(np.int32)], pa.list_(pa.int32())),
-                    pa.array([body], pa.binary()),
+                    pa.array([number], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, len(block.ids)], pa.int32()), block.ids),
+                    pa.array([block.ends.astype(np.int32)], pa.list_(pa.int32())),
+                    pa.array([block.body.tobytes()], pa.binary()),
                 ],
                 ["block", "ids", "ends", "body"],
             )
-            block, first = block + 1, last
+            number += 1
 
 
 def read_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:

@@ -9,9 +9,23 @@ length are hashed in a few passes over the array.
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from estateprep.llm.blocks import Block
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+# Which bytes are ASCII white space, and which belong to letters, digits and
+# characters beyond ASCII (A-Z count once they are lower case).
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+ALPHANUMERIC = np.zeros(256, bool)
+ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
+
 _RANDOM = np.random.RandomState(20_011)
 _BYTE_VALUES = _RANDOM.randint(0, 1 << 62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -49,3 +63,22 @@ class Hasher:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One 64-bit hash for each substring from a start to its end."""
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
+def word_hashes(block: Block, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and byte span of each word of a block, A-Z in lower case.
+
+    Words are runs of bytes for which ``inner`` is true; they end with their document.
+    """
+    body = _LOWER[block.body]
+    inside = inner[body]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    starts = np.concatenate([[0], block.ends[:-1]]).astype(np.int64)
+    starts = starts[starts < len(body)]
+    begins[starts] = inside[starts]
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | begins[1:]
+    first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    document = np.searchsorted(block.ends, first, "right")
+    return Hasher(body).hashes(first, last), document, np.stack([first, last], 1)

@@ -29,17 +29,13 @@ from pyspark.sql import functions as F
 
 from estateprep.llm.blocks import Block, ask, bucket_bits, known, make_blocks, read_blocks
 from estateprep.llm.components import connected
-from estateprep.llm.fingerprints import Hasher, mixed
+from estateprep.llm.fingerprints import SPACE, mixed, word_hashes
 from estateprep.llm.text import written
 from estateprep.operators.joins import broadcast_if_small
 
 TILE_SETS = 1_000
 BITMAP_WORDS = 16
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PLACES = np.array([0x9E3779B97F4A7C15 * (2 * i + 3) % (1 << 64) | 1 for i in range(64)], np.uint64)
 
 
@@ -51,24 +47,12 @@ def shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """
     if not len(block.body):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    body = _LOWER[block.body]
-    inner = ~_SPACE[body]
-    begins = inner.copy()
-    begins[1:] &= ~inner[:-1]
-    starts = np.concatenate([[0], block.ends[:-1]]).astype(np.int64)
-    starts = starts[starts < len(body)]
-    begins[starts] = inner[starts]
-    first = np.flatnonzero(begins)
-    stops = inner.copy()
-    stops[:-1] &= ~inner[1:] | begins[1:]
-    last = np.flatnonzero(stops) + 1
-    if not len(first):
+    hashes, document, _ = word_hashes(block, ~SPACE)
+    if not len(hashes):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = Hasher(body).hashes(first, last)
-    document = np.searchsorted(block.ends, first, "right")
     count = np.bincount(document, minlength=len(block.ends))
-    left = np.cumsum(count)[document] - np.arange(len(first))
-    keys, of = np.zeros(len(first), np.uint64), document
+    left = np.cumsum(count)[document] - np.arange(len(hashes))
+    keys, of = np.zeros(len(hashes), np.uint64), document
     for i in range(words):
         part = hashes[i:] * _PLACES[i]
         keys[: len(part)] += np.where(left[: len(part)] > i, part, np.uint64(0))
@@ -184,7 +168,9 @@ def _compare(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     sides = []
     for side, p in ((members, "l"), (others, "r")):
         keyed = side.withColumnRenamed("tile", f"{p}_tile").join(pairs, ["family", f"{p}_tile"])
-        sides.append(keyed.select("family", "l_tile", "r_tile", "id", "root", "grams"))
+        # toDF gives both sides columns of their own, as they come from the same table.
+        columns = ["family", "l_tile", "r_tile", "id", "root", "grams"]
+        sides.append(keyed.select(*columns).toDF(*columns))
     keys = ["family", "l_tile", "r_tile"]
     compared = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys))
     return written(compared.applyInArrow(_across(percent), "a long, b long"), "found")

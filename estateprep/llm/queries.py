@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estateprep.llm import (
     chunk_dedup,
+    decontamination,
     licenses,
     mixing,
     ngram_join,
@@ -100,3 +101,19 @@ def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    spans, items = F.col("_leaks.spans"), F.col("_leaks.items")
+    hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.col("_leaks.n_words").alias("n_words"),
+        hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
