@@ -3,8 +3,8 @@
 The corpus is first cut into blocks: runs of whole documents in key order,
 a few megabytes each. Every block then hashes the substrings in question
 and sends each distinct hash once to the bucket that its leading bits name.
-A bucket sees all blocks that hold a hash and answers with two bits: does an
-earlier block hold it, and does any other block? Blocks hash again to know
+A bucket sees all blocks that hold a hash and answers with a few bits: does
+an earlier block hold it, does any other, do more than so many? Blocks hash again to know
 what the bits stand for, so neither places nor texts travel, and however
 common a passage is, a bucket receives it at most once from each block.
 """
@@ -35,7 +35,7 @@ class Block:
     ids: pa.Array
     ends: np.ndarray
     body: np.ndarray
-    answers: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    answers: dict[str, list[np.ndarray]] = field(default_factory=dict)
 
 
 def make_blocks(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -92,12 +92,11 @@ def read_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
         ends = np.asarray(batch.column("ends")[i].values, np.int64)
         block = Block(batch.column("ids")[i].values, ends, body)
         for name in asked:
-            bits = [[np.empty(0, bool)], [np.empty(0, bool)]]
-            for row in batch.column(name)[i].as_py() or []:
-                for found, packed in zip(bits, (row["earlier"], row["other"])):
-                    unpacked = np.unpackbits(np.frombuffer(packed, np.uint8), count=row["n"])
-                    found.append(unpacked.astype(bool))
-            block.answers[name[8:]] = (np.concatenate(bits[0]), np.concatenate(bits[1]))
+            buckets = [
+                [np.unpackbits(np.frombuffer(x, np.uint8), count=row["n"]) for x in row["bits"]]
+                for row in batch.column(name)[i].as_py() or []
+            ]
+            block.answers[name[8:]] = [np.concatenate(x).astype(bool) for x in zip(*buckets)]
         yield batch.column("block")[i].as_py(), block
 
 
@@ -113,11 +112,14 @@ def ask(
     keys_of: Callable[[Block], np.ndarray],
     bits: int,
     width: int,
+    more_than: tuple[int, ...] = (),
 ) -> DataFrame:
     """The answers to ``keys_of`` each block, as (block, answers_<name>).
 
     Join them to the blocks to read them there. ``keys_of`` returns 64-bit hashes; their first ``bits`` bits and the
-    ``width`` bytes after them are compared.
+    ``width`` bytes after them are compared. The answers for the sorted
+    distinct hashes are arrays of booleans: found in an earlier block, found
+    in another one, and found in more than each of ``more_than`` blocks.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,31 +153,30 @@ def ask(
         keys = whole.view(">u8").ravel().astype(np.uint64)
         order = np.argsort(keys, kind="stable")
         same = keys[order[1:]] == keys[order[:-1]]
-        earlier = np.zeros(len(keys), bool)
-        earlier[order[1:]] = same
-        other = earlier.copy()
-        other[order[:-1]] |= same
+        fresh = np.concatenate([[True], ~same])
+        group = np.cumsum(fresh) - 1
+        holders = np.empty(len(keys), np.int64)
+        holders[order] = np.bincount(group)[group]
+        earlier = np.empty(len(keys), bool)
+        earlier[order] = ~fresh
         cuts = np.cumsum(sizes)[:-1]
-        packed = [
-            pa.array([np.packbits(x).tobytes() for x in np.split(of, cuts)], pa.binary())
-            for of in (earlier, other)
-        ]
+        planes = [earlier, holders > 1, *(holders > n for n in more_than)]
+        packed = zip(*[[np.packbits(x).tobytes() for x in np.split(of, cuts)] for of in planes])
         return pa.table(
             {
                 "block": messages["block"],
                 "bucket": messages["bucket"],
                 "n": pa.array(sizes, pa.int32()),
-                "earlier": packed[0],
-                "other": packed[1],
+                "bits": pa.array([list(x) for x in packed], pa.list_(pa.binary())),
             }
         )
 
     sent = blocks.mapInArrow(send, "bucket int, block long, keys binary")
     answers = sent.groupBy("bucket").applyInArrow(
-        answer, "block long, bucket int, n int, earlier binary, other binary"
+        answer, "block long, bucket int, n int, bits array<binary>"
     )
     answers = written(answers, "answers")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "n", "earlier", "other")))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "n", "bits")))
     return answers.groupBy("block").agg(in_order.alias(f"answers_{name}"))
 
 

@@ -7,15 +7,15 @@ steps, none of which can lose one:
 1. A document with a link shares most of its shingles with another, so one
    whose shingles are mostly found nowhere else is put aside. Equal sets
    are linked at once and stand in for each other.
-2. The rest is keyed by a few of each set's shingles, unique ones first:
-   linked sets have one of these in common. Sets that meet form families.
+2. The rest is keyed by a few of each set's shingles, rarest first: linked
+   sets have one of these in common. Sets that meet form families.
 3. A family is laid out by size in tiles. Within reach in size, hashed
    bitmaps bound each overlap from above; only pairs that pass have their
    sorted shingle arrays intersected. Sets already connected are not
    compared again.
-4. Families of several tiles compare each tile with one representative of
-   every group in the others, and finally with all sets outside the
-   family's largest group. Any link still missing touches one of those.
+4. Families of several tiles compare each tile with one set of every tile's
+   largest group, and finally with all sets outside the family's largest
+   group. Any link still missing touches one of those.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ from estateprep.operators.joins import broadcast_if_small
 TILE_SETS = 1_000
 BITMAP_WORDS = 16
 
+# Shingles are ordered by rarity in these steps of blocks that hold them.
+RARITY = (2, 4, 8, 16, 64)
+
 _PLACES = np.array([0x9E3779B97F4A7C15 * (2 * i + 3) % (1 << 64) | 1 for i in range(64)], np.uint64)
 
 
@@ -69,13 +72,18 @@ def shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _sets(block: Block, words: int, percent: int) -> pa.RecordBatch:
     """One row per document: its set's size and digest, and more if it can have links."""
     keys, of = shingles(block, words)
-    common = known(keys, *block.answers["shingles"])[1] if len(keys) else np.empty(0, bool)
+    common, rank = np.empty(0, bool), np.empty(0, np.int64)
+    if len(keys):
+        earlier, other, *more = block.answers["shingles"]
+        common = known(keys, earlier, other)[1]
+        rank = np.sum(more, axis=0)[np.unique(keys, return_inverse=True)[1]]
     cuts = np.searchsorted(of, np.arange(len(block.ends) + 1))
     sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]) for x in (keys, mixed(~keys))]
     digests = [(x[cuts[1:]] - x[cuts[:-1]]).view(np.int64) for x in sums]
     grams, starts = [], []
     for first, last in zip(cuts[:-1], cuts[1:]):
-        own, shared = keys[first:last], keys[first:last][common[first:last]]
+        own, kept = keys[first:last], common[first:last]
+        shared = own[kept][np.argsort(rank[first:last][kept], kind="stable")]
         spare = len(shared) - -(-percent * len(own) // 100)
         possible = len(own) > 0 and spare >= 0
         grams.append(own.tobytes() if possible else None)
@@ -188,7 +196,7 @@ def similar_documents(
     none and no links. Keys must be whole numbers; a null key has no links.
     """
     blocks = make_blocks(documents, key)
-    asked = ask(blocks, "shingles", lambda b: shingles(b, words)[0], bucket_bits(blocks), 5)
+    asked = ask(blocks, "shingles", lambda b: shingles(b, words)[0], bucket_bits(blocks), 5, RARITY)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +258,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return links
     grouped = large.join(labels.select("id", "root"), "id")
-    links = links.union(_compare(grouped, grouped.where("id = root"), percent))
+    groups = grouped.groupBy("family", "tile", "root").agg(F.count("id").alias("members"))
+    largest = groups.groupBy("family", "tile").agg(F.max_by("root", F.struct("members", "root")).alias("id"))
+    chosen = grouped.join(largest.select("id"), "id").withColumn("tile", F.split_part("tile", F.lit(":"), F.lit(1)))
+    links = links.union(_compare(grouped, chosen.select(grouped.columns), percent))
     joined = large.join(connected(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = joined.groupBy("family", "root").agg(F.count("id").alias("members"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
