@@ -45,7 +45,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     for name, value in _WHILE_WRITING.items():
         spark.conf.set(name, value)
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         for name, value in before.items():
             if value is None:
