@@ -211,8 +211,8 @@ def find_secrets(
     trigrams = {g for query in queries.values() for clause in query for way in clause for g in way}
     if queries:
         index = written(build_index(documents, trigrams, key), "trigrams")
-        possible = written(candidates(index, queries), "candidates")
-        searched = documents.join(possible, F.col(key).eqNullSafe(F.col("_id")), "left")
+        found = written(candidates(index, queries), "candidates")
+        searched = documents.join(found, F.col(key) == F.col("_id"), "left")
     else:
         searched = documents.withColumn("_kinds", F.lit(None).cast("array<string>"))
     text = text_or_empty(F.col("text"))
@@ -220,6 +220,8 @@ def find_secrets(
     for order, rule in enumerate(rules):
         spans = matches(text, rule, order)
         if rule.kind in queries:
-            spans = F.when(F.array_contains("_kinds", rule.kind), spans).otherwise(F.array().cast(_SPANS))
+            # The index holds no row without a key, so those are searched in full.
+            possible = F.array_contains("_kinds", rule.kind) | F.col(key).isNull()
+            spans = F.when(possible, spans).otherwise(F.array().cast(_SPANS))
         found.append(spans)
     return searched.withColumn("_secrets", F.array_sort(F.concat(*found))).drop("_id", "_kinds")
