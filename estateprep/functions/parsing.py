@@ -143,7 +143,8 @@ def postal_code(c: str | Column) -> Column:
     suffix and padding never change a code. ZIP+4 text, empty text and
     junk give null, which matches nothing in a join.
     """
-    whole = F.regexp_extract(F.trim(_col(c)), POSTAL_CODE_PATTERN, 1)
+    bare = F.trim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
+    whole = F.regexp_extract(bare, POSTAL_CODE_PATTERN, 1)
     return F.when(whole != F.lit(""), whole.try_cast("int"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.parsing import postal_code
 from ..sources.tables import CENTROIDS, LISTINGS, REQUIRED_COLUMNS, STORES, read_table
@@ -30,7 +31,7 @@ def validation_results(spark: SparkSession, data_dir: str) -> list[tuple[str, st
     for name in (LISTINGS, STORES, CENTROIDS):
         try:
             df = read_table(spark, data_dir, name)
-        except FileNotFoundError:
+        except (FileNotFoundError, AnalysisException):  # absent, or there but unreadable
             df = None
         results.append((name, "present", df is not None, 0))
         has_columns = df is not None and all(c in df.columns for c in REQUIRED_COLUMNS[name])

@@ -20,11 +20,11 @@ from ..functions.parsing import (
     year_or_zero,
 )
 from ..operators import enrich, impute, scale, split, validate
-from ..operators.joins import literal_rows, one_row
+from ..operators.joins import broadcast_if_small, literal_rows, one_row
 from ..operators.quantiles import exact_median
-from ..session import new_work_path
+from ..session import materialize, new_work_path
 from ..sources import feed
-from ..sources.tables import CENTROIDS, FEED_LINES, STORES, read_listings, read_table
+from ..sources.tables import CENTROIDS, FEED_LINES, STORES, read_table
 from ..sources.tables import LISTINGS as LISTINGS_TABLE
 from . import prepare
 from .listings import (
@@ -41,7 +41,7 @@ from .listings import (
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_listings(spark, data_dir)
+    return read_table(spark, data_dir, LISTINGS_TABLE)
 
 
 def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,14 +433,18 @@ def repeated_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies of one record count several times in every statistic and can
     land on both sides of a split. One row per repeated record: its first
-    (smallest) listing id, its property and the number of copies. Grouping
-    on all columns combines map-side, so a record delivered very many times
-    costs no more than any other.
+    (smallest) listing id, its property and the number of copies. Few records
+    repeat, so 128-bit hashes are counted first, and only rows whose hash
+    occurs twice are compared in full.
     """
     listings = read_table(spark, data_dir, LISTINGS_TABLE)
     content = [c for c in listings.columns if c != "listing_id"]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(f"_hash{seed}") for seed in (1, 2)]
+    twice = listings.select(*hashes).groupBy("_hash1", "_hash2").count().where("count > 1")
+    twice = materialize(twice.drop("count"), "repeated-hashes")
+    rows = listings.select("*", *hashes).join(broadcast_if_small(twice), ["_hash1", "_hash2"], "left_semi")
     return (
-        listings.groupBy(*content)
+        rows.groupBy(*content)
         .agg(F.min("listing_id").alias("first_listing_id"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
         .select("first_listing_id", "property_id", "n_copies")

@@ -23,7 +23,7 @@ from ..functions.parsing import (
     SALE_DATE_PATTERN,
     WHOLE_PATTERN,
 )
-from ..sources.feed import FEED_FIELDS, FEED_HEADER, LINE_PATTERN
+from ..sources.feed import FEED_FIELDS, FEED_HEADER
 
 _TOKENS = "(" + ", ".join(f"'{t}'" for t in MISSING_TOKENS) + ")"
 _SCALED = ("bed", "bath", "acre_lot", "house_size", "latitude", "longitude")
@@ -41,10 +41,15 @@ def _money(x: str) -> str:
     return f"trim(regexp_replace({x}, '[$,]', '', 'g'))"
 
 
+def _bare(x: str) -> str:
+    """Text without white space of any kind around it."""
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
 def _postal(x: str) -> str:
     return (
-        f"(CASE WHEN regexp_matches(trim({x}), '{POSTAL_CODE_PATTERN}') "
-        f"THEN TRY_CAST(regexp_extract(trim({x}), '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
+        f"(CASE WHEN regexp_matches({_bare(x)}, '{POSTAL_CODE_PATTERN}') "
+        f"THEN TRY_CAST(regexp_extract({_bare(x)}, '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
     )
 
 
@@ -421,6 +426,8 @@ def _unquote(x: str) -> str:
 
 
 _BOM = "\ufeff"  # byte-order mark
+# Twelve comma-separated fields, each quoted or free of commas and quotes.
+LINE_PATTERN = "^" + ",".join([r'("(?:[^"]|"")*"|[^,"]*)'] * 12) + r"\z"
 _FEED_NAMES = "[" + ", ".join(f"'{f}'" for f in FEED_FIELDS) + "]"
 _FEED_CTE = f"""l AS (
   SELECT feed_file, line_no, line,

@@ -35,7 +35,8 @@ FEED_HEADER = (
 FEED_FIELDS = tuple(FEED_HEADER.split(","))
 
 # One RFC 4180 field: quoted (quotes doubled inside) or free of commas and quotes.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats never step back, so a field of any length needs no stack.
+FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,"]*+)'
 LINE_PATTERN = "^" + ",".join([FIELD_PATTERN] * len(FEED_FIELDS)) + r"\z"
 
 WHOLE_FIELDS = ("brokered_by",)

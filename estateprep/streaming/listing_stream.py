@@ -70,6 +70,8 @@ def landed_listings(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        # By default files much older than the newest one seen are never read.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

@@ -48,3 +48,10 @@ def test_rejects_have_reasons_and_stored_text(spark):
 def test_ingest_writes_both_outputs_once(spark, scratch):
     accepted, rejected = ingest_feed(spark, _lines(spark), f"{scratch}/listings", f"{scratch}/quarantine")
     assert accepted.count() == 4 and rejected.count() == 5
+
+
+def test_quoted_fields_may_be_very_long(spark):
+    # An invented line with a street of 100,000 characters.
+    line = ",sold,1,2,1,," + '"' + "a,b " * 25_000 + '"' + ",c,s,00601,900,"
+    lines = spark.createDataFrame([("f", 2, line)], "feed_file string, line_no int, line string")
+    assert classify_lines(lines).select("reason").first()["reason"] is None

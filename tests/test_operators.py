@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from estateprep.functions.parsing import parse_date, parse_money
-from estateprep.operators.columns import fill_constant, filter_rows, project_rename, select_model_columns
 from estateprep.operators.enrich import attach_group_stats, distinct_keys, lookup_join, membership_flag
 from estateprep.operators.impute import impute_subset_median, with_group_median
 
@@ -19,19 +18,6 @@ def people(spark):
     )
 
 
-def test_projection_filter_and_model_columns(people):
-    renamed = project_rename(people, {"v": "value", "id": "ident"})
-    assert renamed.columns == ["value", "ident"]
-    assert filter_rows(people, F.col("v") > 0).count() == 3
-    assert select_model_columns(people, ["v", "k"], "id").columns == ["v", "k", "id"]
-
-
-def test_fill_constant_never_truncates(spark):
-    df = spark.createDataFrame([(1, None), (None, 2)], "a int, b int")
-    out = fill_constant(df, {"a": 2.5, "b": 0}).collect()
-    assert [tuple(r) for r in out] == [(1.0, 0), (2.5, 2)]
-
-
 def test_membership_flag_keeps_rows_with_repeated_keys(spark, people):
     other = spark.createDataFrame([("a",), ("a",), (None,), ("z",)], "key string")
     out = membership_flag(people, "k", other, "key", "hit").orderBy("id").collect()

@@ -48,3 +48,8 @@ def test_date_bounds_zero_far_future_years(spark):
 def test_nan_becomes_null(spark):
     got = _one_col(spark, [float("nan"), 1.5, None], P.nan_to_null, "double")
     assert got == [None, 1.5, None]
+
+
+def test_postal_code_ignores_all_white_space_around_it(spark):
+    codes = spark.createDataFrame([("\t08431 ",), ("8431.0\n",), ("84 31",)], "zip string")
+    assert [r[0] for r in codes.select(P.postal_code("zip")).collect()] == [8431, 8431, None]

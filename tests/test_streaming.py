@@ -75,3 +75,14 @@ def test_late_and_out_of_order_files_are_all_taken(spark, scratch):
     listing_stream.ingest_incremental(spark, landing, table, ck)
     ids = sorted(r[0] for r in listing_stream.read_table(spark, table).select("listing_id").collect())
     assert ids == list(range(10, 20)) + [100, 101, 102]
+
+
+def test_files_much_older_than_the_newest_are_taken(spark, scratch):
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    os.makedirs(landing)
+    _land(spark, _rows(range(10)), landing, "a", 1_700_000_000)
+    listing_stream.ingest_incremental(spark, landing, table, ck)
+    _land(spark, _rows(range(10, 20)), landing, "b", 1_700_000_000 - 10 * 86_400)
+    listing_stream.ingest_incremental(spark, landing, table, ck)
+    out = listing_stream.read_table(spark, table, listing_stream.LISTING_SCHEMA)
+    assert sorted(r["listing_id"] for r in out.collect()) == list(range(20))

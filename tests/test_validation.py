@@ -1,5 +1,7 @@
 """Input checks stop a preparation before anything is written."""
 
+import os
+
 import pytest
 
 from estateprep.operators.validate import InputValidationError, validate_inputs
@@ -34,3 +36,10 @@ def test_missing_table_is_reported(spark, scratch):
     _write_inputs(spark, scratch, ["08431"])
     report = {(r["table_name"], r["check"]): r["passed"] for r in validate_inputs(spark, scratch + "/none").collect()}
     assert report[("realty_listings", "present")] is False and report[("zip_centroids", "unique_code")] is False
+
+
+def test_unreadable_table_is_reported(spark, scratch):
+    _write_inputs(spark, scratch, ["00601"])
+    os.makedirs(f"{scratch}/other/realty_listings.parquet")
+    report = validate_inputs(spark, f"{scratch}/other").where("check = 'present'")
+    assert not any(r["passed"] for r in report.collect())
