@@ -8,6 +8,8 @@ setting.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,10 +39,21 @@ NANOSECOND_DATE_BOUNDS = ("1677-09-22", "2262-04-11")
 PRICE_CASES = ("valid", "missing", "unparseable", "nonpositive")
 
 
+# Listing statuses, as written once case and separators are folded.
+LISTING_STATUSES = ("for_sale", "sold", "ready_to_build")
+
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null; other values, null included, pass through."""
     c = _col(c)
@@ -50,10 +63,8 @@ def nan_to_null(c: str | Column) -> Column:
 def is_missing_text(c: str | Column) -> Column:
     """True for null, blank text, or one of the missing tokens. Never null."""
     c = _col(c)
-    trimmed = F.trim(c)
-    return F.coalesce(
-        (trimmed == F.lit("")) | trimmed.isin(*MISSING_TOKENS), F.lit(True)
-    )
+    text = F.trim(c)
+    return F.coalesce((text == F.lit("")) | text.isin(*MISSING_TOKENS), F.lit(True))
 
 
 def presence_flag(c: str | Column) -> Column:
@@ -98,20 +109,19 @@ def price_case(c: str | Column) -> Column:
 
 
 def invalid_mask(c: str | Column) -> Column:
-    """True where a parsed value is null or not positive. Never null."""
+    """True where a parsed value is null, NaN or not positive. Never null."""
     c = _col(c)
-    return F.coalesce(c <= 0, F.lit(True))
+    return F.coalesce((c <= 0) | F.isnan(c), F.lit(True))
 
 
 def parse_money(c: str | Column, strict: bool = False) -> Column:
     """Money text with every '$' and ',' removed, as a double.
 
-    Numeric columns pass through as doubles. Text that is not a number
-    becomes null, or raises at run time when ``strict`` (an ANSI cast).
+    Numeric columns pass through as doubles. Text that is not a decimal
+    number becomes null, or raises at run time when ``strict`` (an ANSI cast).
     """
-    c = _col(c)
-    text = F.regexp_replace(c.cast("string"), r"[$,]", "")
-    return text.cast("double") if strict else F.trim(text).try_cast("double")
+    text = money_text(_col(c).cast("string"))
+    return text.cast("double") if strict else parse_decimal(text)
 
 
 def parse_date(
@@ -124,8 +134,8 @@ def parse_date(
     Formats are tried in order on the trimmed text; with ``bounds`` a date
     outside the inclusive range becomes null too.
     """
-    trimmed = F.trim(_col(c))
-    attempts = [F.try_to_date(trimmed, f) for f in formats]
+    text = F.trim(_col(c))
+    attempts = [F.try_to_date(text, f) for f in formats]
     parsed = F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
     return within_dates(parsed, bounds)
 
@@ -143,17 +153,25 @@ def postal_code(c: str | Column) -> Column:
     suffix and padding never change a code. ZIP+4 text, empty text and
     junk give null, which matches nothing in a join.
     """
-    bare = F.trim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
-    whole = F.regexp_extract(bare, POSTAL_CODE_PATTERN, 1)
+    whole = F.regexp_extract(trimmed(c), POSTAL_CODE_PATTERN, 1)
     return F.when(whole != F.lit(""), whole.try_cast("int"))
 
 
 def parse_sale_date(c: str | Column) -> Column:
     """Calendar date for trimmed text in yyyy-MM-dd that names a real day."""
-    trimmed = F.trim(_col(c))
-    return F.when(
-        trimmed.rlike(SALE_DATE_PATTERN), F.try_to_date(trimmed, SALE_DATE_FORMAT)
-    )
+    text = F.trim(_col(c))
+    return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(text, SALE_DATE_FORMAT))
+
+
+def listing_status(c: str | Column) -> Column:
+    """One of :data:`LISTING_STATUSES`, else null.
+
+    Case, outer white space, and white space or underscores between the words
+    make no difference.
+    """
+    words = F.regexp_replace(trimmed(c), r"[\s_]+", "_")
+    status = F.translate(words, ascii_uppercase, ascii_lowercase)
+    return F.when(status.isin(*LISTING_STATUSES), status)
 
 
 def within_dates(c: str | Column, bounds: tuple[str, str] | None) -> Column:

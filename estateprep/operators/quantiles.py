@@ -114,11 +114,12 @@ def _interpolated(position: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def _value_counts(df: DataFrame, keys: list[str], value: str, weight: str | None) -> DataFrame:
     not_null = F.col(value).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return df.where(not_null).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    copies = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.where(not_null).groupBy(*keys, value).agg(copies.alias("_w"))
 
 
 def _ranked_quantiles(
@@ -191,6 +192,7 @@ def exact_quantiles(
     count_name: str = "n",
     partitions: int | None = None,
     max_counted_values: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` for each group of ``keys``.
 
@@ -200,7 +202,7 @@ def exact_quantiles(
     the average of the two middle values. Rows with a null key or value are
     ignored; groups with no value give no row (with no keys, one row with
     null quantiles). Returns ``keys``, ``count_name`` and one column per
-    name in ``names``.
+    name in ``names``. With ``weight``, a row stands for that many copies.
 
     Values are first counted per (group, value). Groups with at most
     ``max_counted_values`` distinct values are finished by Spark's exact
@@ -212,7 +214,7 @@ def exact_quantiles(
     keys = list(keys)
     if max_counted_values is None:
         max_counted_values = MAX_COUNTED_VALUES
-    values = _value_counts(df, keys, value).persist(StorageLevel.MEMORY_AND_DISK)
+    values = _value_counts(df, keys, value, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if keys:
             sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))

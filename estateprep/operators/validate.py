@@ -51,6 +51,13 @@ class InputValidationError(ValueError):
     """Raised when an input check fails before a preparation."""
 
 
+def require_unique_codes(centroids: DataFrame) -> None:
+    """Raise :class:`InputValidationError` when two centroids share a postal code."""
+    offending = duplicate_code_rows(centroids)
+    if offending:
+        raise InputValidationError(f"{offending} centroid rows share their postal code with another")
+
+
 def require_valid_inputs(spark: SparkSession, data_dir: str) -> None:
     """Raise :class:`InputValidationError` naming every failed check."""
     failed = [f"{t}.{c} (offending rows: {o})" for t, c, ok, o in validation_results(spark, data_dir) if not ok]

@@ -8,10 +8,14 @@ fresh folders under the session's work folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (
+    listing_status,
     nan_to_null,
     parse_sale_date,
     postal_code,
@@ -19,14 +23,14 @@ from ..functions.parsing import (
     month_or_zero,
     year_or_zero,
 )
-from ..operators import enrich, impute, scale, split, validate
+from ..operators import enrich, impute, places, records, scale, split, validate
 from ..operators.joins import broadcast_if_small, literal_rows, one_row
 from ..operators.quantiles import exact_median
 from ..session import materialize, new_work_path
 from ..sources import feed
 from ..sources.tables import CENTROIDS, FEED_LINES, STORES, read_table
 from ..sources.tables import LISTINGS as LISTINGS_TABLE
-from . import prepare
+from . import prepare, price_model
 from .listings import (
     FEATURE_COLUMNS,
     MODEL_FEATURES,
@@ -38,6 +42,10 @@ from .listings import (
     parse_listing_columns,
     with_parsed_price,
 )
+from .saved_statistics import PreparationStatistics
+
+# Listings that landed from this moment on are new to the saved statistics.
+NEW_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +137,40 @@ def near_store_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geocode_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: mean coordinates of its city and state, whatever its postal code."""
+    listings = _listings(spark, data_dir).select("listing_id", "city", "state")
+    return places.geocode_places(listings, _centroids(spark, data_dir)).select(
+        "listing_id", "latitude", "longitude", "n_codes"
+    )
+
+
+def nearest_store_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: the nearest store and how far it is, by postal-code centroids.
+
+    Distances are found once per centroid, so listings only take part in one
+    lookup by postal code.
+    """
+    centroids = enrich.centroid_lookup(_centroids(spark, data_dir))
+    stores = _stores(spark, data_dir).select("store_id", postal_code("zip").alias("zip_code_int"))
+    sites = enrich.coordinate_lookup(stores, _centroids(spark, data_dir)).withColumnRenamed("store_id", "site_id")
+    nearest = places.nearest_site(centroids, sites)
+    by_code = materialize(centroids.join(nearest, ["latitude", "longitude"]), "nearest-stores")
+    listings = _listings(spark, data_dir).select("listing_id", postal_code("zip_code").alias("zip_code_int"))
+    columns = {"site_id": "nearest_store_id", "distance_km": "distance_km"}
+    return enrich.lookup_join(listings, "zip_code_int", by_code, "zip", columns).drop("zip_code_int")
+
+
 # --- Parsing -------------------------------------------------------------
 
 
+def listing_status_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: the stored status and the one of three statuses it stands for."""
+    return _listings(spark, data_dir).select(
+        "listing_id", F.col("status").alias("raw_status"), listing_status("status").alias("status")
+    )
+
+
 def parse_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: raw price text, parsed value and its validity class."""
     raw = _listings(spark, data_dir).select("listing_id", F.col("price").alias("raw_price"))
@@ -408,6 +447,24 @@ def prepare_standard_group_first(spark: SparkSession, data_dir: str) -> DataFram
     return _prepare_standard(spark, data_dir, "group_first").rows
 
 
+def prepare_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New listings filled and scaled with statistics saved from the earlier ones."""
+    listings, stores, centroids = _listings(spark, data_dir), _stores(spark, data_dir), _centroids(spark, data_dir)
+    is_old = F.coalesce(F.col("ingested_at") < F.lit(NEW_FROM), F.lit(False))
+    path = new_work_path(spark, "preparation-statistics")
+    PreparationStatistics.fit(derive_features(listings.where(is_old), stores, centroids)).save(path)
+    saved = PreparationStatistics.load(spark, path)
+    return saved.prepare(derive_features(listings.where(~is_old), stores, centroids))
+
+
+def predict_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of the test listings, predicted by a saved model fitted on the train listings."""
+    rows = _prepare_robust(spark, data_dir, "group_median").rows
+    path = new_work_path(spark, "price-model")
+    price_model.fit_price_model(rows.where("split = 'train'")).save(path)
+    return price_model.predict_prices(PipelineModel.load(path), rows.where("split = 'test'"))
+
+
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust preparation's CSV folders read back by header, with their split."""
     result = _prepare_robust(spark, data_dir, "group_median")
@@ -425,7 +482,18 @@ def validate_listing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.validate_inputs(spark, data_dir)
 
 
-# --- Repeated deliveries ---------------------------------------------------
+# --- Whole records ---------------------------------------------------------
+
+
+def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent record of each property, so that relisted ones count once."""
+    order = [F.desc("captured_at"), F.desc("ingested_at"), F.asc("listing_id")]
+    return records.latest_per_key(_listings(spark, data_dir), "property_id", order)
+
+
+def broker_listing_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per broker, with the share that the largest brokers hold together."""
+    return records.group_sizes(_listings(spark, data_dir), "brokered_by").withColumnRenamed("n_rows", "n_listings")
 
 
 def repeated_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

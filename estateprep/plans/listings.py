@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (
@@ -36,9 +36,9 @@ from ..functions.parsing import (
     year_or_zero,
 )
 from ..operators.enrich import attach_group_stats, coordinate_lookup, near_store_flag
-from ..operators.impute import GROUP_KEYS, group_first_price
+from ..operators.impute import GROUP_KEYS
 from ..operators.joins import one_row
-from ..operators.quantiles import APPROX_ACCURACY, exact_quantiles
+from ..operators.quantiles import exact_quantiles
 from ..session import materialize, new_work_path
 from ..sources.tables import ListingInputs
 
@@ -154,17 +154,20 @@ class CleanedListings:
 
     ``table`` holds the kept rows (living area and coordinates present) with
     the raw price and lot, the exact group median and the group pick for
-    every row's (bed, bath) group. The scalars are the global fallbacks:
-    exact and sketch medians of valid prices over all rows, and of lot size
-    over kept sold rows.
+    every row's (bed, bath) group, as listed in ``group_stats``. The scalars
+    are the global fallbacks: medians of valid prices over all rows, and of
+    lot size over kept sold rows. Each has an exact form, which averages the
+    two middle values of an even count, and a ``_low`` form, which is the
+    lower of them and so always a value that occurs.
     """
 
     table: DataFrame
+    group_stats: DataFrame
     n_loaded: int
     price_median: float | None
-    price_median_approx: float | None
+    price_median_low: float | None
     lot_median: float | None
-    lot_median_approx: float | None
+    lot_median_low: float | None
     path: str = field(default="")
     validated: bool = field(default=False)
 
@@ -172,58 +175,62 @@ class CleanedListings:
     def build(cls, features: DataFrame, spark: SparkSession | None = None) -> "CleanedListings":
         """Compute the statistics and write the cleaned table.
 
-        ``features`` is the output of :func:`derive_features`; it is written
-        once so the parsing and lookups run a single time.
+        ``features`` is the output of :func:`derive_features`. It is read
+        twice: once to count prices and lot sizes, from which every median
+        follows, and once to write the kept rows.
         """
         spark = spark or features.sparkSession
         kept = is_complete()
         valid = F.col("price_valid")
-        has_keys = F.col("bed").isNotNull() & F.col("bath").isNotNull()
         sold_lot = kept & (F.col("is_sold") == 1) & F.col("acre_lot").isNotNull()
 
-        # Parse and look up once; the loaded count is gathered while writing.
-        features_path = new_work_path(spark, "listing-features")
-        totals = Observation()
-        features.observe(totals, F.count(F.lit(1)).alias("n_loaded")).write.parquet(features_path)
-        n_loaded = int(totals.get["n_loaded"])
-        features = spark.read.parquet(features_path)
-
-        # Sketch fallbacks: partial sketches combine map-side and merge on an
-        # executor; only the two values reach the driver.
-        approx = one_row(
-            features.agg(
-                F.percentile_approx(F.when(valid, F.col("price")), 0.5, APPROX_ACCURACY).alias("price"),
-                F.percentile_approx(F.when(sold_lot, F.col("acre_lot")), 0.5, APPROX_ACCURACY).alias("lot"),
+        # How often each price occurs in each group, and each lot size of kept
+        # sold rows; and the first listing with it. Far fewer rows than listings.
+        # Every listing also counts once as loaded.
+        no_key, zero = F.lit(None).cast("double"), F.lit(0.0)
+
+        def tallied(stat: str, value: Column, bed: Column = no_key, bath: Column = no_key) -> Column:
+            return F.struct(F.lit(stat).alias("_stat"), bed.alias("_k1"), bath.alias("_k2"), value.alias("_v"))
+
+        values = F.array_compact(
+            F.array(
+                tallied("loaded", zero),
+                F.when(valid, tallied("price", F.col("price"), F.col("bed"), F.col("bath"))),
+                F.when(sold_lot, tallied("lot", F.col("acre_lot"))),
             )
         )
+        counts = materialize(
+            features.select("listing_id", F.inline(values))
+            .groupBy("_stat", "_k1", "_k2", "_v")
+            .agg(F.count(F.lit(1)).alias("_copies"), F.min("listing_id").alias("_first")),
+            "value-counts",
+        )
 
-        # One pass for every exact median: per-group prices, all prices and
-        # the lots of kept sold rows, stacked under a statistic name.
-        zero = F.lit(0.0)
-        stacked = (
-            features.where(valid & has_keys)
-            .select(F.lit("group").alias("_stat"), F.col("bed").alias("_k1"),
-                    F.col("bath").alias("_k2"), F.col("price").alias("_v"))
-            .unionByName(
-                features.where(valid).select(F.lit("all").alias("_stat"), zero.alias("_k1"),
-                                             zero.alias("_k2"), F.col("price").alias("_v"))
-            )
-            .unionByName(
-                features.where(sold_lot).select(F.lit("lot").alias("_stat"), zero.alias("_k1"),
-                                                zero.alias("_k2"), F.col("acre_lot").alias("_v"))
+        # Group medians, and under keys of 0 the medians over all groups.
+        prices = counts.where((F.col("_stat") == "price") & F.col("_k1").isNotNull() & F.col("_k2").isNotNull())
+        stacked = prices.withColumn("_stat", F.lit("group")).unionByName(
+            counts.withColumns({"_k1": zero, "_k2": zero})
+        )
+        medians = exact_quantiles(
+            stacked, ["_stat", "_k1", "_k2"], "_v", [0.5], ["median"], "n", weight="_copies"
+        )
+        overall = medians.where(F.col("_stat") != "group").select("_stat", "median", "n").collect()
+        scalars = {r["_stat"]: r["median"] for r in overall}
+        low = one_row(
+            counts.agg(
+                *[
+                    F.max(F.when((F.col("_stat") == stat) & (F.col("_v") <= F.lit(scalars.get(stat))), F.col("_v")))
+                    .cast("double").alias(stat)
+                    for stat in ("price", "lot")
+                ]
             )
         )
-        medians = exact_quantiles(stacked, ["_stat", "_k1", "_k2"], "_v", [0.5], ["median"], "n")
-        scalars = {
-            r["_stat"]: r["median"]
-            for r in medians.where(F.col("_stat") != "group").select("_stat", "median").collect()
-        }
         group_medians = medians.where(F.col("_stat") == "group").select(
             F.col("_k1").alias("bed"), F.col("_k2").alias("bath"),
             F.col("median").alias("group_median"),
         )
-        firsts = group_first_price(features).select(
-            *GROUP_KEYS, F.col("picked_price").alias("group_first")
+        firsts = prices.groupBy(F.col("_k1").alias("bed"), F.col("_k2").alias("bath")).agg(
+            F.min_by("_v", "_first").alias("group_first")
         )
         group_stats = materialize(group_medians.join(firsts, list(GROUP_KEYS), "full"), "group-stats")
         table = (
@@ -241,11 +248,12 @@ class CleanedListings:
         table.write.parquet(path)
         return cls(
             table=spark.read.parquet(path),
-            n_loaded=n_loaded,
-            price_median=scalars.get("all"),
-            price_median_approx=approx["price"],
+            group_stats=group_stats,
+            n_loaded=next((int(r["n"]) for r in overall if r["_stat"] == "loaded"), 0),
+            price_median=scalars.get("price"),
+            price_median_low=low["price"],
             lot_median=scalars.get("lot"),
-            lot_median_approx=approx["lot"],
+            lot_median_low=low["lot"],
             path=path,
         )
 
@@ -256,21 +264,21 @@ class CleanedListings:
     def rows(
         self,
         price_strategy: str = "group_median",
-        approx_fallbacks: bool = False,
+        low_medians: bool = False,
         date_bounds: tuple[str, str] | None = None,
         extra: tuple[str, ...] = (),
     ) -> DataFrame:
         """The cleaned rows under one fill rule: :data:`CLEAN_COLUMNS` (+ ``extra``).
 
         ``price_strategy`` is 'group_median', 'global_median' or
-        'group_first'; ``approx_fallbacks`` takes the sketch medians for the
+        'group_first'; ``low_medians`` takes values that occur for the
         global price fallback and the lot fill; ``date_bounds`` zeroes year
         and month of sale dates outside the inclusive range.
         """
         t = self.table
-        approx = approx_fallbacks or price_strategy == "group_first"
-        global_price = self.price_median_approx if approx else self.price_median
-        lot = self.lot_median_approx if approx_fallbacks else self.lot_median
+        low = low_medians or price_strategy == "group_first"
+        global_price = self.price_median_low if low else self.price_median
+        lot = self.lot_median_low if low_medians else self.lot_median
         group = {
             "group_median": F.col("group_median"),
             "global_median": F.lit(None).cast("double"),
@@ -302,8 +310,8 @@ class CleanedListings:
 
     def robust_rows(self, price_strategy: str = "group_median") -> DataFrame:
         """Rows of the robust preparation (sale dates bounded to nanosecond timestamps)."""
-        return self.rows(price_strategy, approx_fallbacks=False, date_bounds=NANOSECOND_DATE_BOUNDS)
+        return self.rows(price_strategy, low_medians=False, date_bounds=NANOSECOND_DATE_BOUNDS)
 
     def standard_rows(self, price_strategy: str = "group_median") -> DataFrame:
-        """Rows of the standard preparation (sketch fallbacks, any sale year)."""
-        return self.rows(price_strategy, approx_fallbacks=True)
+        """Rows of the standard preparation (fallback medians that occur, any sale year)."""
+        return self.rows(price_strategy, low_medians=True)

@@ -68,8 +68,12 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
         F.count_if(F.col("split") == "test").alias("test"),
     )
     observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
-    counts = obs.get
-    return {"train": int(counts["train"]), "test": int(counts["test"])}
+    counts = {part: int(obs.get[part]) for part in ("train", "test")}
+    for part, n in counts.items():
+        if n == 0:  # an empty split still gets its folder, with the header alone
+            empty = df.drop("split").limit(0)
+            empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(split_folder(output_dir, part))
+    return counts
 
 
 def split_folder(output_dir: str, split: str) -> str:
@@ -124,9 +128,13 @@ def prepare_robust(
     price_strategy: str = "group_median",
     test_fraction: float = DEFAULT_TEST_FRACTION,
     seed: int = DEFAULT_SEED,
+    keep_id: bool = True,
 ) -> PreparedSplits:
     """Exact split, robust scaling fitted on train, flat columns.
 
+    Without ``keep_id`` the result leaves out the row id, for listings whose
+    id only served to split them.
+
     With ``output_dir``, writes the ``split=train`` and ``split=test``
     headered CSV folders under it in one pass (flags as integers, null as
     an empty field) and reports the row counts loaded, cleaned, train and
@@ -135,7 +143,7 @@ def prepare_robust(
     rows = cleaned.robust_rows(price_strategy)
     split = split_exact(rows, "listing_id", test_fraction, seed)
     model = fit_robust(split.where(F.col("split") == "train"), SCALED_FEATURES, exact=True)
-    out = model.transform(split).select(*ROBUST_COLUMNS)
+    out = model.transform(split).select(*ROBUST_COLUMNS[0 if keep_id else 1:])
     result = PreparedSplits(out)
     if output_dir:
         counts = {"loaded": cleaned.n_loaded, **_write_splits(out, output_dir, one_file_each=False)}

@@ -15,17 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from ..functions.parsing import (
-    DECIMAL_PATTERN,
-    MISSING_TOKENS,
-    NANOSECOND_DATE_BOUNDS,
-    POSTAL_CODE_PATTERN,
-    SALE_DATE_PATTERN,
-    WHOLE_PATTERN,
-)
-from ..sources.feed import FEED_FIELDS, FEED_HEADER
-
-_TOKENS = "(" + ", ".join(f"'{t}'" for t in MISSING_TOKENS) + ")"
+# Written out here, so that a wrong pattern in the jobs shows up as a difference.
+_TOKENS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A')"
+DECIMAL_PATTERN = r"^[-+]?\d+(\.\d+)?([eE][-+]?\d+)?$"
+WHOLE_PATTERN = r"^[-+]?\d+$"
+POSTAL_CODE_PATTERN = r"^[-+]?\d+(\.0+)?$"
+SALE_DATE_PATTERN = r"^\d{4}-\d\d-\d\d$"
+NANOSECOND_DATE_BOUNDS = ("1677-09-22", "2262-04-11")
+FEED_HEADER = "brokered_by,status,price,bed,bath,acre_lot,street,city,state,zip_code,house_size,prev_sold_date"
+FEED_FIELDS = FEED_HEADER.split(",")
 _SCALED = ("bed", "bath", "acre_lot", "house_size", "latitude", "longitude")
 
 
@@ -466,3 +464,47 @@ SELECT min(listing_id) AS first_listing_id, property_id, count(*) AS n_copies
 FROM realty_listings
 GROUP BY {_LISTING_CONTENT}
 HAVING count(*) > 1"""
+
+LATEST_LISTINGS_SQL = """
+SELECT * FROM realty_listings
+QUALIFY row_number() OVER (
+  PARTITION BY property_id ORDER BY captured_at DESC NULLS LAST, ingested_at DESC NULLS LAST, listing_id) = 1"""
+
+BROKER_LISTING_SKEW_SQL = """
+WITH sizes AS (SELECT brokered_by, count(*) AS n_listings FROM realty_listings GROUP BY brokered_by)
+SELECT brokered_by, n_listings, n_listings / sum(n_listings) OVER () AS share,
+  rank() OVER (ORDER BY n_listings DESC) AS size_rank,
+  sum(n_listings) OVER (ORDER BY n_listings DESC RANGE UNBOUNDED PRECEDING) / sum(n_listings) OVER () AS top_share
+FROM sizes"""
+
+LISTING_STATUS_SQL = r"""
+SELECT listing_id, status AS raw_status,
+  CASE WHEN regexp_matches(status, '(?i)^\s*for[\s_]+sale\s*$') THEN 'for_sale'
+       WHEN regexp_matches(status, '(?i)^\s*sold\s*$') THEN 'sold'
+       WHEN regexp_matches(status, '(?i)^\s*ready[\s_]+to[\s_]+build\s*$') THEN 'ready_to_build' END AS status
+FROM realty_listings"""
+
+GEOCODED_PLACES_SQL = f"""
+WITH place AS (
+  SELECT lower({_bare('city')}) AS city, lower({_bare('state_name')}) AS state,
+    avg(lat) AS latitude, avg(lng) AS longitude, count(*) AS n_codes
+  FROM zip_centroids GROUP BY 1, 2)
+SELECT l.listing_id, p.latitude, p.longitude, coalesce(p.n_codes, 0) AS n_codes
+FROM realty_listings l LEFT JOIN place p
+  ON lower({_bare('l.city')}) = p.city AND lower({_bare('l.state')}) = p.state AND p.city <> '' AND p.state <> ''"""
+
+NEAREST_STORE_SQL = f"""
+WITH {CENTROID_CTE},
+store AS (
+  SELECT s.store_id, c.latitude, c.longitude
+  FROM store_locations s JOIN centroid c ON {_postal('s.zip')} = c.zip),
+pair AS (
+  SELECT c.zip, s.store_id, 2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(s.latitude - c.latitude) / 2), 2) + cos(radians(c.latitude)) * cos(radians(s.latitude))
+    * pow(sin(radians(s.longitude - c.longitude) / 2), 2)))) AS distance_km
+  FROM centroid c CROSS JOIN store s),
+nearest AS (
+  SELECT zip, store_id, distance_km FROM pair
+  QUALIFY row_number() OVER (PARTITION BY zip ORDER BY distance_km, store_id) = 1)
+SELECT l.listing_id, n.store_id AS nearest_store_id, n.distance_km
+FROM realty_listings l LEFT JOIN nearest n ON {_postal('l.zip_code')} = n.zip"""

@@ -9,7 +9,8 @@ an empty field. Writers replace earlier output at the path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
@@ -20,27 +21,27 @@ def scan_csv(
     schema: StructType | str | None = None,
     null_tokens: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Read headered CSV.
+    """Read headered CSV, all files under ``path`` having one header.
 
-    With a schema, the header must name the schema's columns (checked, not
-    just bound by position). Without one, types are inferred, which costs
-    an extra pass. ``null_tokens`` are read as null in string columns.
-    A missing path raises.
+    With a schema, its columns are taken by name; a column that the header
+    lacks raises ``ValueError``, further columns are ignored, and text that
+    does not fit its type is null. Without one, every column is text.
+    ``null_tokens`` (compared after trimming) are null in every column,
+    numeric ones included. A missing path raises.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    text = StructType([StructField(c, StringType()) for c in header])
+    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(text).csv(path)
+    value = {c: F.col(f"`{c}`") for c in header}
     if null_tokens:
-        from pyspark.sql import functions as F
-
-        strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        df = df.withColumns(
-            {c: F.when(~F.trim(F.col(c)).isin(*null_tokens), F.col(c)) for c in strings}
-        )
-    return df
+        value = {c: F.when(~F.trim(v).isin(*null_tokens), v) for c, v in value.items()}
+    if schema is None:
+        return df.select(*[v.alias(c) for c, v in value.items()])
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    absent = [f.name for f in fields if f.name not in value]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    return df.select(*[value[f.name].try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import DECIMAL_PATTERN, WHOLE_PATTERN
+from ..functions.parsing import DECIMAL_PATTERN, MISSING_TOKENS, WHOLE_PATTERN
 
 # Header line of every landed listing file, in field order.
 FEED_HEADER = (
@@ -52,9 +52,12 @@ def clean_line(line: str = "line"):
     return F.regexp_replace(F.regexp_replace(F.col(line), "^\ufeff", ""), "\r\\z", "")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, missing_words: bool = False) -> DataFrame:
     """Parse every non-blank, non-header line; tag it accepted or rejected.
 
+    With ``missing_words``, a numeric field holding a word for "no value"
+    (such as NA) is null instead of a reason to reject the line.
+
     Returns ``feed_file, line_no, line`` plus the typed fields and
     ``reason`` (null for accepted lines, else 'field_count' or
     'bad_number').
@@ -79,6 +82,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     text = {f: F.col("_f").getField(f) for f in FEED_FIELDS}
     value = {f: F.when(text[f] != "", text[f]) for f in FEED_FIELDS}
+    if missing_words:
+        numeric = WHOLE_FIELDS + DECIMAL_FIELDS
+        value |= {f: F.when(~F.trim(value[f]).isin(*MISSING_TOKENS), value[f]) for f in numeric}
     whole = {f: value[f].try_cast("bigint") for f in WHOLE_FIELDS}
     decimal = {f: value[f].try_cast("double") for f in DECIMAL_FIELDS}
     numbers_ok = F.lit(True)
@@ -114,6 +120,7 @@ def ingest_feed(
     lines: DataFrame,
     listings_path: str,
     quarantine_path: str,
+    missing_words: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Append accepted rows to ``listings_path`` and rejects to ``quarantine_path``.
 
@@ -121,7 +128,7 @@ def ingest_feed(
     lost executor only recomputes its own lines). Returns the (accepted,
     rejected) tables as written.
     """
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(lines, missing_words).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted_rows(classified).write.mode("append").parquet(listings_path)
         rejected_lines(classified).write.mode("append").parquet(quarantine_path)

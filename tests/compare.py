@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -28,6 +29,8 @@ def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, datetime.datetime) and v.tzinfo:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (list, tuple)):

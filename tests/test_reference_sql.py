@@ -45,6 +45,11 @@ CASES = {
     "ingest_listing_feed": sql.INGESTED_LISTING_FEED_SQL,
     "listing_feed_rejects": sql.LISTING_FEED_REJECTS_SQL,
     "repeated_listing_records": sql.REPEATED_LISTING_RECORDS_SQL,
+    "latest_listing_per_property": sql.LATEST_LISTINGS_SQL,
+    "broker_listing_skew": sql.BROKER_LISTING_SKEW_SQL,
+    "listing_status_normalized": sql.LISTING_STATUS_SQL,
+    "geocode_city_state": sql.GEOCODED_PLACES_SQL,
+    "nearest_store_distance": sql.NEAREST_STORE_SQL,
 }
 
 DATA_SETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
