@@ -22,11 +22,27 @@ def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
     return judged.where("_kept").select(documents.columns)
 
 
+def told_apart(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents and the name of a column that differs in every row.
+
+    That is doc_id, unless some rows lack or repeat it. Rows are numbered then.
+    """
+    ids = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    if ids.where("_rows > 1 or doc_id is null").isEmpty():
+        return documents, "doc_id"
+    return written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered"), "_row"
+
+
 def keep_distinct(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = ngram_join.similar_documents(documents.select("doc_id", "text"))
-    later = groups.where("component_id != doc_id").select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    """Keep one document of each group of near copies.
+
+    It is the one with the smallest doc_id, or the first row where doc_ids
+    repeat or are missing. Texts without words have no copies and all stay.
+    """
+    rows, key = told_apart(documents)
+    groups = ngram_join.similar_documents(rows.select(key, "text"), key=key)
+    later = groups.where(F.col("component_id") != F.col(key)).select(key)
+    return rows.join(later, key, "left_anti").select(documents.columns)
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +54,11 @@ def without_benchmark(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks, repeats as rows."""
-    copies = mixing.mix_sources(documents, SOURCE_WEIGHTS).select("doc_id", "copies")
-    taken = documents.join(copies.where("copies > 0"), "doc_id")
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return taken.withColumn("copies", times).select(documents.columns)
+    rows, key = told_apart(documents)
+    mixed = mixing.mix_sources(rows, SOURCE_WEIGHTS, key=key)
+    copies = mixed.where("copies > 0").select(key, F.col("copies").alias("_copies"))
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
+    return rows.join(copies, key).withColumn("_copies", times).select(documents.columns)
 
 
 def shard(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
