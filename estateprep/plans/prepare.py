@@ -18,8 +18,8 @@ fills); scaling statistics see train rows only.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +86,17 @@ _CLEANED: dict[tuple, CleanedListings] = {}
 
 
 def _input_version(spark: SparkSession, inputs: ListingInputs) -> tuple:
-    """Identify the exact input files: names, and sizes and times where local."""
-    files = []
-    for df in (inputs.listings, inputs.stores, inputs.centroids):
-        for f in sorted(df.inputFiles()):
-            local = f[len("file:"):] if f.startswith("file:") else f
-            stat = os.stat(local) if os.path.exists(local) else None
-            files.append((f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
-    return (spark.sparkContext.applicationId, tuple(files))
+    """Identify the exact input files by path, size and time of change.
+
+    Spark reads these from the file system that holds the files, whichever it
+    is, and sums them up in one row.
+    """
+    tables = (inputs.listings, inputs.stores, inputs.centroids)
+    details = [F.col(f"_metadata.file_{x}") for x in ("path", "size", "modification_time")]
+    files = [df.select(F.xxhash64(F.lit(i), *details).alias("file")) for i, df in enumerate(tables)]
+    seen = reduce(DataFrame.union, files).distinct()
+    version = seen.agg(F.count("file"), F.bit_xor("file")).first()
+    return (spark.sparkContext.applicationId, *version)
 
 
 def load_cleaned(
