@@ -61,4 +61,7 @@ def test_per_row_split_and_preset_rows_are_map_only(spark):
 
 def test_repeated_records_combine_map_side(spark):
     tree = _tree(jobs.repeated_listing_records(spark, data_dir("sf0.001")))
-    assert tree.count("HashAggregate") == 2 and tree.count("Exchange") == 1
+    shuffles = tree.count("Exchange") - tree.count("BroadcastExchange")
+    assert tree.count("HashAggregate") == 2 and shuffles == 1
+    # Rows whose hash is unique are left out below the shuffle.
+    assert tree.index("BroadcastHashJoin") > tree.index("Exchange")
