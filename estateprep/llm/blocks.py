@@ -26,6 +26,7 @@ BLOCK_BYTES = 1 << 21
 # Text per bucket; its hashes take about as much memory while they are sorted.
 BUCKET_BYTES = 1 << 23
 LEAST_BUCKET_BITS = 6
+_NONE = np.empty(0, bool)
 
 
 @dataclass
@@ -181,11 +182,12 @@ def ask(
 
 
 def known(
-    keys: np.ndarray, earlier: np.ndarray, other: np.ndarray
+    keys: np.ndarray, earlier: np.ndarray = _NONE, other: np.ndarray = _NONE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which of a block's keys, in order, came earlier and which occur elsewhere.
 
-    ``earlier`` and ``other`` are the answers for the sorted distinct keys.
+    ``earlier`` and ``other`` are the answers for the sorted distinct keys. A
+    block that asked for nothing has none.
     """
     order = np.argsort(keys, kind="stable")
     fresh = np.ones(len(keys), bool)

@@ -20,11 +20,11 @@ from estateprep.llm.blocks import (
     Block,
     ask,
     bucket_bits,
+    covered,
     kept_rows,
     known,
     make_blocks,
     read_blocks,
-    runs,
 )
 from estateprep.llm.fingerprints import Hasher
 
@@ -67,24 +67,43 @@ def _spans(block: Block, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], ends[:-1]]).astype(np.int64), ends
 
 
-def _digests(block: Block) -> np.ndarray:
+def stretches(block: Block, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest stretches of whole chunks with ``least`` bytes.
+
+    There is one from the start of each chunk and one up to the end of each,
+    unless the document has too few bytes there. Those up to an end are needed
+    for the last chunks of a passage, from which no stretch fits into it.
+    """
     if not len(block.body):
-        return np.empty(0, np.uint64)
-    return Hasher(block.body).hashes(*chunks(block))
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts, ends = chunks(block)
+    last = np.searchsorted(ends, starts + least)
+    first = np.searchsorted(starts, ends - least, "right") - 1
+    onward = last < len(ends)
+    # Stretches that are the shortest from both sides are listed once.
+    back = (first >= 0) & (last[first] != np.arange(len(ends)))
+    begins = np.concatenate([starts[onward], starts[first[back]]])
+    stops = np.concatenate([ends[last[onward]], ends[back]])
+    inside = stops <= block.ends[np.searchsorted(block.ends, begins, "right")]
+    return begins[inside], stops[inside]
 
 
 def remove_repeated_chunks(
     documents: DataFrame, least: int = 100, key: str = "doc_id"
 ) -> DataFrame:
-    """Remove runs of repeated chunks that are ``least`` bytes long or more.
+    """Remove stretches of chunks, ``least`` bytes long or more, that came earlier as a whole.
 
     Returns ``key``, n_bytes, spans (removed runs as start and end in UTF-8
     bytes) and text (what remains). The first copy in the order of ``key``
     stays; later ones go. A passage is found when it is long enough to hold
     ``least`` bytes of whole chunks. Null and empty texts have no bytes.
     """
+
+    def digests(block: Block) -> np.ndarray:
+        return Hasher(block.body).hashes(*stretches(block, least))
+
     blocks = make_blocks(documents, key)
-    answers = ask(blocks, "chunks", _digests, bucket_bits(blocks), 7)
+    answers = ask(blocks, "stretches", digests, bucket_bits(blocks), 7)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +117,7 @@ def remove_repeated_chunks(
 
 
 def _repeated(block: Block, least: int) -> np.ndarray:
-    gone = np.zeros(len(block.body), bool)
-    if len(gone):
-        starts, ends = chunks(block)
-        came, _ = known(_digests(block), *block.answers["chunks"])
-        gone = np.repeat(came, ends - starts)
-        first = 0
-        for last in block.ends:
-            for start, end in runs(gone[first:last]):
-                if end - start < least:
-                    gone[first + start : first + end] = False
-            first = last
-    return gone
+    starts, ends = stretches(block, least)
+    keys = Hasher(block.body).hashes(starts, ends)
+    came, _ = known(keys, *block.answers["stretches"])
+    return covered(starts[came], ends[came], len(block.body))
