@@ -2,18 +2,21 @@
 
 Each rule rejects documents in which one measure is too high. How high is
 too high is decided per stratum (such as a language) on documents known to
-be good: a cutoff may be used only if an exact binomial test shows that it
-rejects at most a stated share of good documents. The test's level is
-divided by the number of cutoffs tried everywhere (Bonferroni), so all
-cutoffs in use keep their promise together. Of the certified cutoffs the
-strictest is taken; a measure for which a stratum has too few labels to
-certify any cutoff rejects nothing there.
+be good: cutoffs may be used only if an exact binomial test shows that all
+of them together reject at most a stated share of good documents. Settings
+of all cutoffs are tested in a fixed order, each stricter than the one
+before, up to the first that fails. Such a sequence needs no correction for
+the number of settings, so that a few hundred labels are enough; the test's
+level is divided by the number of strata only. Strata with too few labels
+for any setting are tested together and share the result.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +26,27 @@ from estateprep.operators.joins import broadcast_if_small
 
 SYMBOLS = r"[#*$%&|<>]"
 
-# The cutoffs tried for each measure. They are fixed in advance, because
-# cutoffs chosen from the labels would void the test.
-CUTOFFS = {
-    "symbol_share": (0.01, 0.02, 0.05, 0.1, 0.2, 0.4),
-    "repeated_line_share": (0.05, 0.1, 0.2, 0.3, 0.5, 0.7),
-    "repeated_word_share": (0.05, 0.1, 0.2, 0.3, 0.4, 0.5),
-    "word_length": (6.0, 7.0, 8.0, 10.0, 15.0, 30.0),
-}
+MEASURES = ("symbol_share", "word_length", "repeated_line_share", "repeated_word_share")
+
+# The cutoffs tried, in the order of MEASURES, loosest first; a later setting
+# rejects all that an earlier one does. They are fixed in advance, because
+# cutoffs chosen from the labels would void the test. Symbols come first and
+# repetition last, as good texts repeat themselves too (lists, refrains).
+SETTINGS = (
+    (0.4, math.inf, 1.0, 1.0),
+    (0.2, math.inf, 1.0, 1.0),
+    (0.1, math.inf, 1.0, 1.0),
+    (0.05, math.inf, 1.0, 1.0),
+    (0.05, 30.0, 1.0, 1.0),
+    (0.05, 15.0, 0.7, 0.5),
+    (0.05, 10.0, 0.5, 0.4),
+    (0.05, 8.0, 0.3, 0.3),
+    (0.02, 8.0, 0.3, 0.3),
+    (0.01, 7.0, 0.3, 0.3),
+    (0.01, 7.0, 0.2, 0.2),
+    (0.01, 7.0, 0.1, 0.1),
+    (0.01, 6.0, 0.05, 0.05),
+)
 
 
 @dataclass(frozen=True)
@@ -136,31 +152,55 @@ def binomial_tail(rejected: Column, trials: Column, rate: float) -> Column:
     return F.when(rejected >= trials * rate, 1.0).otherwise(total)
 
 
+def base_failed() -> Column:
+    """Whether a measured document is under 50 words or mostly repeated windows."""
+    words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
+    return (words < 50) | (100 * repeated > 50 * words)
+
+
 def certified_cutoffs(good: DataFrame, stratum: str, risk: Risk) -> DataFrame:
-    """The strictest certified cutoff of each measure, one row per stratum.
+    """The strictest certified setting of the cutoffs, one row per stratum.
 
-    ``good`` holds measured documents known to be good. The allowed share of
-    rejections is divided evenly among the measures.
+    ``good`` holds measured documents known to be good. Strata in which even
+    a setting without rejections would fail the test are pooled; the promise
+    then holds for the good documents of the pool as a whole. Cutoffs are
+    null where the pool is too small as well.
     """
-    tried = [(m, c) for m, cutoffs in CUTOFFS.items() for c in cutoffs]
-    over = [
-        F.count_if(F.col(f"_measures.{m}") > c).alias(f"over_{i}") for i, (m, c) in enumerate(tried)
-    ]
+
+    def rejects(setting: tuple[float, ...]) -> Column:
+        over = [F.col(f"_measures.{m}") > c for m, c in zip(MEASURES, setting)]
+        return reduce(or_, over)
+
     counts = good.groupBy(F.col(stratum).alias("_stratum")).agg(
-        F.count(F.lit(1)).alias("trials"), *over
+        F.count(F.lit(1)).alias("trials"),
+        *[F.count_if(rejects(setting)).alias(f"over_{i}") for i, setting in enumerate(SETTINGS)],
     )
+    strata = F.count(F.lit(1)).over(Window.partitionBy())
+    counts = counts.withColumn("level", (1 - risk.confidence) / strata)
+    few = F.pow(F.lit(1 - risk.rejected), F.col("trials")) > F.col("level")
+    counts = counts.withColumn("few", few)
+    pool = Window.partitionBy("few")
+
+    def pooled(name: str) -> Column:
+        return F.when(F.col("few"), F.sum(name).over(pool)).otherwise(F.col(name)).alias(name)
+
     tests = [
-        F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.col(f"over_{i}").alias("rejected"))
-        for i, (m, c) in enumerate(tried)
+        F.struct(
+            F.col(f"over_{i}").alias("rejected"),
+            F.struct(F.lit(i).alias("place"), *[F.lit(c).alias(m) for m, c in zip(MEASURES, setting)]).alias("setting"),
+        )
+        for i, setting in enumerate(SETTINGS)
     ]
-    rows = counts.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy())).select(
-        "_stratum", "trials", "strata", F.inline(F.array(*tests))
-    )
-    level = (1 - risk.confidence) / (F.col("strata") * len(tried))
-    tail = binomial_tail(F.col("rejected"), F.col("trials"), risk.rejected / len(CUTOFFS))
-    usable = F.when(tail <= level, F.col("cutoff"))
-    return rows.groupBy("_stratum").agg(
-        *[F.min(F.when(F.col("measure") == m, usable)).alias(f"_{m}") for m in CUTOFFS]
+    rows = counts.select(
+        "_stratum", "level", pooled("trials"), *[pooled(f"over_{i}") for i in range(len(SETTINGS))]
+    ).select("_stratum", "level", "trials", F.inline(F.array(*tests)))
+    # Rejections only grow along the settings, so none passes after the first that fails.
+    tail = binomial_tail(F.col("rejected"), F.col("trials"), risk.rejected)
+    strictest = F.max(F.when(tail <= F.col("level"), F.col("setting"))).alias("strictest")
+    return (
+        rows.groupBy("_stratum")
+        .agg(strictest)
+        .select("_stratum", *[F.col(f"strictest.{m}").alias(f"_{m}") for m in MEASURES])
     )
 
 
@@ -178,7 +218,8 @@ def judge_quality(
     ways counts as not good, and labels of unknown documents are ignored. The
     base rule rejects texts under 50 words and texts of which over half the
     words lie in repeated three-word windows; the certified cutoffs decide
-    on the rest. A null stratum is a stratum of its own; repeated rows are
+    on the rest, and are certified on good documents that pass the base rule.
+    A stratum without any of these has no cutoffs. A null stratum is a stratum of its own; repeated rows are
     judged alike. ``drop_text`` leaves the text out of the result and of the
     table written on the way. Column names that start with an underscore are
     reserved.
@@ -187,17 +228,16 @@ def judge_quality(
     measured = written(measured.drop("text") if drop_text else measured, "measured")
     good = labels.groupBy(F.col(key).alias("_good")).agg(F.min("quality").alias("_quality"))
     good = good.where(F.col("_quality") == 1)
-    known = measured.select(key, stratum, "_measures").join(
+    known = measured.where(~base_failed()).select(key, stratum, "_measures").join(
         good, F.col(key) == F.col("_good"), "left_semi"
     )
     cutoffs = broadcast_if_small(written(certified_cutoffs(known, stratum, risk), "cutoffs"))
-    words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
     over = F.lit(False)
-    for name in CUTOFFS:
+    for name in MEASURES:
         over = over | F.coalesce(F.col(f"_measures.{name}") > F.col(f"_{name}"), F.lit(False))
     return (
         measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-        .withColumn("_base_failed", (words < 50) | (100 * repeated > 50 * words))
+        .withColumn("_base_failed", base_failed())
         .withColumn("_kept", ~F.col("_base_failed") & ~over)
-        .drop("_stratum", *[f"_{name}" for name in CUTOFFS])
+        .drop("_stratum", *[f"_{name}" for name in MEASURES])
     )
