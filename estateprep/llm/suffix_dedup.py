@@ -43,8 +43,6 @@ CYCLE = 57
 # another, which bounds the disk that they take.
 RANGE_BITS = 1
 
-_STRETCH = np.uint64(0x5851F42D4C957F2D)
-
 
 class _Suffixes:
     """The suffixes of one block and what is known about them."""
@@ -72,19 +70,15 @@ class _Suffixes:
         ends = np.minimum(np.append(begins[1:], size) + length - 1, self.end[begins])
         long = ends - begins >= length
         self.stretch, self.stretch_end = begins[long], ends[long]
-        self.stretch_keys = self.hasher.hashes(self.stretch, self.stretch_end) ^ _STRETCH
-
-    def first_keys(self) -> np.ndarray:
-        return np.concatenate([self.cover_keys, self.stretch_keys])
+        self.stretch_keys = self.hasher.hashes(self.stretch, self.stretch_end)
 
     def settle(self) -> tuple[np.ndarray, np.ndarray]:
         """(came earlier, still open) for each place, after the first answers."""
         size = len(self.block.body)
-        keys = self.first_keys()
-        earlier, other = known(keys, *self.block.answers["first"])
-        repeated = self.cover[other[: len(self.cover)]]
+        _, other = known(self.cover_keys, *self.block.answers["cover"])
+        again, _ = known(self.stretch_keys, *self.block.answers["stretches"])
+        repeated = self.cover[other]
         near = covered(repeated - self.reach, repeated + 1, size)
-        again = earlier[len(self.cover) :]
         came = covered(self.stretch[again], self.stretch_end[again] - self.length + 1, size)
         whole = np.arange(size) + self.length <= self.end
         return came, near & whole & ~came
@@ -107,8 +101,13 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id")
         raise ValueError(f"length must be {2 * CYCLE - 14} or more")
     blocks = make_blocks(documents, key)
     bits = bucket_bits(blocks)
-    first = ask(blocks, "first", lambda block: _Suffixes(block, length).first_keys(), bits, 5)
-    asked = blocks.join(first, "block", "left")
+    # Cover strings only select candidates; a stretch is settled by its hash alone,
+    # which therefore is compared in nearly full length.
+    cover = ask(blocks, "cover", lambda block: _Suffixes(block, length).cover_keys, bits, 5)
+    stretches = ask(
+        blocks, "stretches", lambda block: _Suffixes(block, length).stretch_keys, bits, 7
+    )
+    asked = blocks.join(cover, "block", "left").join(stretches, "block", "left")
 
     def in_range(part: int) -> Callable[[Block], np.ndarray]:
         def keys(block: Block) -> np.ndarray:
