@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -32,7 +34,47 @@ LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
 OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+# The last line of the terms; instructions for using the licence may follow.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_texts``, named by their files, in the forms in which they are used."""
+    out = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        out.append((name, text))
+        if _END in text:
+            terms = text[: text.index(_END)]
+            out += [(name, terms), (name, terms + _END)]
+    return out
+
+
+def _bsd_texts(regents: str) -> list[tuple[str, str]]:
+    """The BSD licences for any copyright holder, from the text of the University of California."""
+    three = regents.replace("the University", "the copyright holder")
+    three = three.replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+    three = three.replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    third, after = three.index("3. Neither"), three.index("THIS SOFTWARE")
+    two = three[:third] + three[after:]
+    out = []
+    for name, title, text in (
+        ("BSD-3-Clause", "BSD 3-Clause License\n", three),
+        ("BSD-2-Clause", "BSD 2-Clause License\n", two),
+    ):
+        # Lists are numbered or have bullets, and some copies say "holders" twice.
+        plain = text.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+        for form in (text, plain):
+            for words in (form, form.replace("HOLDER OR", "HOLDERS OR")):
+                out += [(name, words), (name, title + words)]
+    return out
+
+
+_FULL_TEXTS = _full_texts()
+
 KNOWN_LICENSES = [
+    *_FULL_TEXTS,
+    *_bsd_texts(dict(_FULL_TEXTS)["BSD-3-Clause"]),
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n" + _MIT),
