@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from estateprep.llm import (
     chunk_dedup,
     decontamination,
+    languages,
     licenses,
     mixing,
     ngram_join,
@@ -19,6 +20,7 @@ from estateprep.llm import (
     secrets,
     sharding,
     suffix_dedup,
+    whitening,
 )
 from estateprep.sources.tables import read_table
 
@@ -117,3 +119,24 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the labelled documents.
+
+    The others are held out, to measure how often the answer is right.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = languages.fit_languages(documents.where("not held_out").select("text", "lang"))
+    found = languages.identify_languages(documents.select("doc_id", "held_out", "text"), model, drop_text=True)
+    return found.withColumnRenamed("language", "lang_pred")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its 16 whitened components.
+
+    A deviation that has outgrown a long is null.
+    """
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
