@@ -23,10 +23,6 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A whole number: optional sign and digits.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
-# A postal code: digits with an optional all-zero fraction, so that
-# '08431', '8431' and '8431.0' are the same code; group 1 is the number.
-POSTAL_CODE_PATTERN = r"^([+-]?[0-9]+)(\.0+)?$"
-
 # The only date layout accepted for a previous sale: four-digit year,
 # two-digit month and day.
 SALE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -63,7 +59,7 @@ def nan_to_null(c: str | Column) -> Column:
 def is_missing_text(c: str | Column) -> Column:
     """True for null, blank text, or one of the missing tokens. Never null."""
     c = _col(c)
-    text = F.trim(c)
+    text = trimmed(c)
     return F.coalesce((text == F.lit("")) | text.isin(*MISSING_TOKENS), F.lit(True))
 
 
@@ -80,7 +76,7 @@ def parse_decimal(c: str | Column) -> Column:
 
 def money_text(c: str | Column) -> Column:
     """Raw price text with every '$' and ',' removed, then trimmed."""
-    return F.trim(F.regexp_replace(_col(c), r"[$,]", ""))
+    return trimmed(F.regexp_replace(_col(c), r"[$,]", ""))
 
 
 def parse_price(c: str | Column) -> Column:
@@ -134,7 +130,7 @@ def parse_date(
     Formats are tried in order on the trimmed text; with ``bounds`` a date
     outside the inclusive range becomes null too.
     """
-    text = F.trim(_col(c))
+    text = trimmed(c)
     attempts = [F.try_to_date(text, f) for f in formats]
     parsed = F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
     return within_dates(parsed, bounds)
@@ -149,17 +145,17 @@ def valid_price(c: str | Column) -> Column:
 def postal_code(c: str | Column) -> Column:
     """Integer postal code from raw text, null when it is not a whole number.
 
-    White space around the text is ignored, so leading zeros, a '.0'
-    suffix and padding never change a code. ZIP+4 text, empty text and
-    junk give null, which matches nothing in a join.
+    Any way to write the number gives the same code: '08431', '8431',
+    '8431.0', '8.431e3', with white space around it or not. ZIP+4 text, empty
+    text and junk give null, which matches nothing in a join.
     """
-    whole = F.regexp_extract(trimmed(c), POSTAL_CODE_PATTERN, 1)
-    return F.when(whole != F.lit(""), whole.try_cast("int"))
+    number = parse_decimal(trimmed(c))
+    return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def parse_sale_date(c: str | Column) -> Column:
     """Calendar date for trimmed text in yyyy-MM-dd that names a real day."""
-    text = F.trim(_col(c))
+    text = trimmed(c)
     return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(text, SALE_DATE_FORMAT))
 
 

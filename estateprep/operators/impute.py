@@ -9,8 +9,10 @@ takes, by strategy:
 - ``approx_group_median``: the same with sketch medians;
 - ``global_median``: the exact median of all valid prices;
 - ``group_first``: one valid price of its group, picked deterministically
-  (smallest ``listing_id``), else the sketch median of all valid prices.
+  (smallest ``listing_id``), else the lower median of all valid prices, which
+  is a price that occurs.
 
+Every fill reads the rows twice: once for its statistics and once to fill.
 A row whose bed or bath is null belongs to no group. Statistics come from
 aggregate tables joined back to the rows, never from a window over a whole
 group, so a popular group never lands in one task.
@@ -23,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .enrich import attach_group_stats
 from .joins import one_row
 from .quantiles import approx_quantiles, exact_median, exact_quantiles
@@ -131,6 +134,39 @@ def fill_price(
     return result.drop("_fill").withColumn(out, F.col("_filled")).drop("_filled")
 
 
+def _with_overall(df: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    """Every row twice: for its group (``_stat`` 'group') and, with keys of 0, for all rows ('all')."""
+    types = dict(df.dtypes)
+
+    def row(stat: str, of: list[Column]) -> Column:
+        named = [c.cast(types[k]).alias(k) for k, c in zip(keys, of)]
+        return F.struct(F.lit(stat).alias("_stat"), *named, *[F.col(v) for v in values])
+
+    both = F.array(row("group", [F.col(k) for k in keys]), row("all", [F.lit(0) for _ in keys]))
+    return df.select(F.inline(both))
+
+
+def _split_overall(stats: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, float | None]:
+    overall = [r[value] for r in stats.where(F.col("_stat") == "all").select(value).collect()]
+    return stats.where(F.col("_stat") == "group").select(*keys, value), overall[0] if overall else None
+
+
+def price_counts(
+    df: DataFrame,
+    price_col: str = "price",
+    valid_col: str = "price_valid",
+    keys: Sequence[str] = GROUP_KEYS,
+    order_by: str = "listing_id",
+) -> DataFrame:
+    """How often each valid price occurs in each group, and the first row with it.
+
+    Columns: ``keys, _price, _copies, _first``. The table is written once; it
+    has far fewer rows than ``df``, and every exact fill value follows from it.
+    """
+    counts = _valid(df, valid_col).groupBy(*keys, F.col(price_col).alias("_price"))
+    return materialize(counts.agg(F.count(F.lit(1)).alias("_copies"), F.min(order_by).alias("_first")), "price-counts")
+
+
 def price_medians(
     df: DataFrame,
     price_col: str = "price",
@@ -140,34 +176,39 @@ def price_medians(
 ) -> tuple[DataFrame, float | None]:
     """Group medians (``keys, median_price``) and the global median of valid prices.
 
-    The exact medians come from one pass: group rows and all rows are
-    stacked under a statistic name and ranked together.
+    Both come from one scan of ``df`` and are written before they are used.
     """
     keys = list(keys)
-    valid = _valid(df, valid_col)
-    if not exact:
-        groups = approx_quantiles(valid, keys, price_col, [0.5], ["median_price"], "n_valid")
-        overall = one_row(global_price_median(df, price_col, valid_col, exact=False))
-        return groups.select(*keys, "median_price"), overall["median_price"]
-    types = dict(df.dtypes)
-    key_cols = [f"_k{i}" for i in range(len(keys))]
-    stacked = valid.select(
-        F.lit("group").alias("_stat"),
-        *[F.col(k).alias(c) for k, c in zip(keys, key_cols)],
-        F.col(price_col).alias("_v"),
-    ).unionByName(
-        valid.select(
-            F.lit("all").alias("_stat"),
-            *[F.lit(0).cast(types[k]).alias(c) for k, c in zip(keys, key_cols)],
-            F.col(price_col).alias("_v"),
+    if exact:
+        counts = _with_overall(price_counts(df, price_col, valid_col, keys, price_col), keys, "_price", "_copies")
+        medians = exact_quantiles(
+            counts, ["_stat", *keys], "_price", [0.5], ["median_price"], "_n", weight="_copies"
         )
-    )
-    medians = exact_quantiles(stacked, ["_stat", *key_cols], "_v", [0.5], ["median_price"], "n")
-    overall = [r["median_price"] for r in medians.where(F.col("_stat") == "all").collect()]
-    groups = medians.where(F.col("_stat") == "group").select(
-        *[F.col(c).alias(k) for k, c in zip(keys, key_cols)], "median_price"
-    )
-    return groups, overall[0] if overall else None
+    else:
+        rows = _with_overall(_valid(df, valid_col), keys, price_col)
+        sketches = approx_quantiles(rows, ["_stat", *keys], price_col, [0.5], ["median_price"], "_n")
+        medians = materialize(sketches, "price-sketches")
+    return _split_overall(medians, keys, "median_price")
+
+
+def first_prices(
+    df: DataFrame,
+    price_col: str = "price",
+    valid_col: str = "price_valid",
+    keys: Sequence[str] = GROUP_KEYS,
+    order_by: str = "listing_id",
+) -> tuple[DataFrame, float | None]:
+    """One valid price per group (``keys, picked_price``), and the lower median of all valid prices.
+
+    The group's price is that of its first row by ``order_by``. Both come from
+    one scan of ``df``, and the group table is written.
+    """
+    counts = price_counts(df, price_col, valid_col, keys, order_by)
+    picked = counts.dropna(subset=list(keys)).groupBy(*keys).agg(F.min_by("_price", "_first").alias("picked_price"))
+    median = one_row(exact_quantiles(counts, [], "_price", [0.5], ["m"], weight="_copies"))["m"]
+    at_most = counts.where(F.col("_price") <= F.lit(median))
+    overall = one_row(at_most.agg(F.max("_price").cast("double").alias("m")))["m"]
+    return materialize(picked, "picked-prices"), overall
 
 
 def impute_price(
@@ -189,15 +230,11 @@ def impute_price(
             df, price_col, valid_col, keys, exact=strategy == "group_median"
         )
         group_values = groups.select(*keys, F.col("median_price").alias("_fill"))
+    elif strategy == "group_first":
+        groups, overall = first_prices(df, price_col, valid_col, keys, order_by)
+        group_values = groups.select(*keys, F.col("picked_price").alias("_fill"))
     else:
-        exact_global = strategy == "global_median"
-        overall = one_row(global_price_median(df, price_col, valid_col, exact=exact_global))[
-            "median_price"
-        ]
-        if strategy == "group_first":
-            group_values = group_first_price(df, price_col, valid_col, keys, order_by).select(
-                *keys, F.col("picked_price").alias("_fill")
-            )
+        overall = one_row(global_price_median(df, price_col, valid_col))["median_price"]
     return fill_price(
         df,
         group_values,

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from ..operators.scale import assemble_features, fit_robust, fit_standard, flatt
 from ..operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, split_exact, split_random
 from ..operators.validate import require_valid_inputs
 from ..sources.csv import CSV_OPTIONS
-from ..sources.tables import ListingInputs
+from ..sources.tables import CENTROIDS, LISTINGS, STORES, ListingInputs, table_path
 from .listings import CLEAN_COLUMNS, MODEL_FEATURES, SCALED_FEATURES, CleanedListings
 
 log = logging.getLogger("estateprep")
@@ -85,18 +84,16 @@ def split_folder(output_dir: str, split: str) -> str:
 _CLEANED: dict[tuple, CleanedListings] = {}
 
 
-def _input_version(spark: SparkSession, inputs: ListingInputs) -> tuple:
+def _input_version(spark: SparkSession, data_dir: str) -> tuple:
     """Identify the exact input files by path, size and time of change.
 
-    Spark reads these from the file system that holds the files, whichever it
-    is, and sums them up in one row.
+    Spark lists them on the file system that holds them, whichever it is.
+    Nothing is read from the files themselves.
     """
-    tables = (inputs.listings, inputs.stores, inputs.centroids)
-    details = [F.col(f"_metadata.file_{x}") for x in ("path", "size", "modification_time")]
-    files = [df.select(F.xxhash64(F.lit(i), *details).alias("file")) for i, df in enumerate(tables)]
-    seen = reduce(DataFrame.union, files).distinct()
-    version = seen.agg(F.count("file"), F.bit_xor("file")).first()
-    return (spark.sparkContext.applicationId, *version)
+    paths = [table_path(data_dir, name) for name in (LISTINGS, STORES, CENTROIDS)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    version = files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    return (spark.sparkContext.applicationId, *version.agg(F.count("file"), F.bit_xor("file")).first())
 
 
 def load_cleaned(
@@ -110,7 +107,7 @@ def load_cleaned(
     feature statistics) reuse it unless ``reuse`` is False.
     """
     inputs = ListingInputs.read(spark, data_dir)
-    key = _input_version(spark, inputs)
+    key = _input_version(spark, data_dir)
     cached = _CLEANED.get(key) if reuse else None
     if cached is not None and (cached.validated or not validate):
         return cached

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 _TOKENS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A')"
 DECIMAL_PATTERN = r"^[-+]?\d+(\.\d+)?([eE][-+]?\d+)?$"
 WHOLE_PATTERN = r"^[-+]?\d+$"
-POSTAL_CODE_PATTERN = r"^[-+]?\d+(\.0+)?$"
 SALE_DATE_PATTERN = r"^\d{4}-\d\d-\d\d$"
 NANOSECOND_DATE_BOUNDS = ("1677-09-22", "2262-04-11")
 FEED_HEADER = "brokered_by,status,price,bed,bath,acre_lot,street,city,state,zip_code,house_size,prev_sold_date"
@@ -27,8 +26,13 @@ FEED_FIELDS = FEED_HEADER.split(",")
 _SCALED = ("bed", "bath", "acre_lot", "house_size", "latitude", "longitude")
 
 
+def _bare(x: str) -> str:
+    """Text without white space of any kind around it."""
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
 def _missing(x: str) -> str:
-    return f"({x} IS NULL OR trim({x}) = '' OR trim({x}) IN {_TOKENS})"
+    return f"({x} IS NULL OR {_bare(x)} = '' OR {_bare(x)} IN {_TOKENS})"
 
 
 def _decimal(x: str) -> str:
@@ -36,25 +40,18 @@ def _decimal(x: str) -> str:
 
 
 def _money(x: str) -> str:
-    return f"trim(regexp_replace({x}, '[$,]', '', 'g'))"
-
-
-def _bare(x: str) -> str:
-    """Text without white space of any kind around it."""
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return _bare(f"regexp_replace({x}, '[$,]', '', 'g')")
 
 
 def _postal(x: str) -> str:
-    return (
-        f"(CASE WHEN regexp_matches({_bare(x)}, '{POSTAL_CODE_PATTERN}') "
-        f"THEN TRY_CAST(regexp_extract({_bare(x)}, '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
-    )
+    number = _decimal(_bare(x))
+    return f"(CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END)"
 
 
 def _sale_date(x: str) -> str:
     return (
-        f"(CASE WHEN regexp_matches(trim({x}), '{SALE_DATE_PATTERN}') "
-        f"THEN CAST(try_strptime(trim({x}), '%Y-%m-%d') AS DATE) END)"
+        f"(CASE WHEN regexp_matches({_bare(x)}, '{SALE_DATE_PATTERN}') "
+        f"THEN CAST(try_strptime({_bare(x)}, '%Y-%m-%d') AS DATE) END)"
     )
 
 

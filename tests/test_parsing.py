@@ -50,6 +50,17 @@ def test_nan_becomes_null(spark):
     assert got == [None, 1.5, None]
 
 
-def test_postal_code_ignores_all_white_space_around_it(spark):
-    codes = spark.createDataFrame([("\t08431 ",), ("8431.0\n",), ("84 31",)], "zip string")
-    assert [r[0] for r in codes.select(P.postal_code("zip")).collect()] == [8431, 8431, None]
+def test_all_white_space_around_values_is_ignored(spark):
+    assert _one_col(spark, ["\t08431 ", "8431.0\n", "84 31"], P.postal_code) == [8431, 8431, None]
+    prices = ["\t", "\t325000", "$ 5\r", "\nN/A\t", "3 25"]
+    assert _one_col(spark, prices, P.price_case) == ["missing", "valid", "valid", "missing", "unparseable"]
+    assert _one_col(spark, prices, P.parse_price) == [None, 325000.0, 5.0, None, None]
+    dates = ["\t2020-03-15\r", " \t\n", "\x0bNULL"]
+    assert _one_col(spark, dates, P.parse_sale_date) == [datetime.date(2020, 3, 15), None, None]
+    assert _one_col(spark, dates, P.parse_date) == [datetime.date(2020, 3, 15), None, None]
+    assert _one_col(spark, dates, P.presence_flag) == [1, 0, 0]
+
+
+def test_postal_codes_in_exponent_notation(spark):
+    texts = ["8.431e3", "84310e-1", "8.4315e3", "1e400", "99999999999", "-0", "1E2"]
+    assert _one_col(spark, texts, P.postal_code) == [8431, 8431, None, None, None, 0, 100]
