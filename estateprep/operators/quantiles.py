@@ -54,20 +54,18 @@ def _range_partitions(df: DataFrame) -> int:
     return max(int(conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
-def rank_spans(
+def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    weight: str,
+    weights: dict[str, tuple[str, str]],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Give every row its exact rank span within its group.
+    """Sum columns over all earlier rows of each group, and over the whole group.
 
-    ``rows`` must hold one row per (keys, order) with a positive integer
-    ``weight`` (the number of copies it stands for) and non-null keys. The
-    result adds ``_start`` (0-based rank of the row's first copy in the
-    group's ascending order) and ``_n`` (total weight of the group); the
-    row covers ranks ``_start`` to ``_start + weight - 1``.
+    ``rows`` must hold one row per (keys, order), with non-null keys.
+    ``weights`` gives for each column to sum the names of the two results:
+    the total of the rows before this one in ascending order, and the group's.
     """
     keys = list(keys)
     order = list(order)
@@ -77,14 +75,14 @@ def rank_spans(
     )
     ranged = materialize(ranged, "ranked-values")
 
-    per_part = ranged.groupBy("_part", *keys).agg(F.sum(weight).alias("_pw"))
+    per_part = ranged.groupBy("_part", *keys).agg(*[F.sum(w).alias(f"_pw_{w}") for w in weights])
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         "_part",
         *keys,
-        F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_pw").over(group).alias("_n"),
+        *[F.coalesce(F.sum(f"_pw_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
+        *[F.sum(f"_pw_{w}").over(group).alias(whole) for w, (_, whole) in weights.items()],
     )
     within = (
         Window.partitionBy("_part", *keys)
@@ -93,13 +91,31 @@ def rank_spans(
     )
     return ranged.join(offsets, ["_part", *keys]).select(
         *[c for c in ranged.columns if c != "_part"],
-        (F.col("_off") + F.coalesce(F.sum(weight).over(within), F.lit(0))).alias(
-            "_start"
-        ),
-        "_n",
+        *[
+            (F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))).alias(before)
+            for w, (before, _) in weights.items()
+        ],
+        *[whole for _, whole in weights.values()],
     )
 
 
+def rank_spans(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    weight: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Give every row its exact rank span within its group.
+
+    ``weight`` is the number of copies a row stands for. The result adds
+    ``_start`` (0-based rank of the row's first copy in the group's ascending
+    order) and ``_n`` (total weight of the group); the row covers ranks
+    ``_start`` to ``_start + weight - 1``. See :func:`running_totals`.
+    """
+    return running_totals(rows, keys, order, {weight: ("_start", "_n")}, partitions)
+
+
 def _interpolated(position: Column, lo: Column, hi: Column) -> Column:
     """Linear interpolation between the order statistics at floor and ceil of ``position``.
 

@@ -14,7 +14,7 @@ from .joins import broadcast_if_small
 COPIES_PER_BLOCK = 100_000
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: Sequence[Column]) -> DataFrame:
     """The first whole record of each ``key`` in the given order, columns unchanged.
 
     Spark keeps only the first row per key in each input partition before

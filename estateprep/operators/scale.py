@@ -26,10 +26,10 @@ from .quantiles import APPROX_ACCURACY, approx_quantiles, exact_quantiles
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def stack_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Long form of ``features``: one (feature, value) row per non-null value."""
+def stack_features(df: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
+    """Long form of ``features``: one (feature, value) row per non-null value, beside ``kept`` columns."""
     pairs = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
-    return df.selectExpr(f"stack({len(features)}, {pairs}) AS (feature, value)").where(
+    return df.selectExpr(*kept, f"stack({len(features)}, {pairs}) AS (feature, value)").where(
         F.col("value").isNotNull()
     )
 

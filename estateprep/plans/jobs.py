@@ -8,8 +8,6 @@ fresh folders under the session's work folder and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +40,9 @@ from .listings import (
     parse_listing_columns,
     with_parsed_price,
 )
+from .market import NEW_FROM
 from .saved_statistics import PreparationStatistics
 
-# Listings that landed from this moment on are new to the saved statistics.
-NEW_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
-
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTINGS_TABLE)

@@ -88,12 +88,12 @@ def with_parsed_price(
     ).drop("_missing", "_money", "_number")
 
 
-def parse_listing_columns(listings: DataFrame) -> DataFrame:
+def parse_listing_columns(listings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed per-row columns of raw listings, before any lookup.
 
     Columns: ``listing_id, bed, bath, acre_lot, house_size, zip_code_int,
     is_sold, sold_date, price, price_case, price_valid`` (NaN measures
-    become null).
+    become null) and the raw columns named in ``extra``.
     """
     typed = listings.select(
         "listing_id",
@@ -105,6 +105,7 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
         presence_flag("prev_sold_date").alias("is_sold"),
         parse_sale_date("prev_sold_date").alias("sold_date"),
         F.col("price").alias("_raw_price"),
+        *extra,
     )
     return (
         with_parsed_price(typed, "_raw_price")
@@ -114,16 +115,16 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
 
 
 def derive_features(
-    listings: DataFrame, stores: DataFrame, centroids: DataFrame
+    listings: DataFrame, stores: DataFrame, centroids: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Per listing row, the derived columns before any imputation.
 
     Nothing is dropped. Both lookups are broadcast hash joins, so this is a
     single map-only stage over the listings. Columns are
-    :data:`FEATURE_COLUMNS` plus ``zip_code_int``, ``sold_date`` and
-    ``price_case``.
+    :data:`FEATURE_COLUMNS` plus ``zip_code_int``, ``sold_date``,
+    ``price_case`` and the raw columns named in ``extra``.
     """
-    parsed = parse_listing_columns(listings)
+    parsed = parse_listing_columns(listings, extra)
     enriched = coordinate_lookup(near_store_flag(parsed, stores), centroids)
     return enriched.select(
         *[c for c in FEATURE_COLUMNS if c not in ("year_sold", "month_sold")],
@@ -132,6 +133,7 @@ def derive_features(
         "zip_code_int",
         "sold_date",
         "price_case",
+        *extra,
     )
 
 
@@ -153,7 +155,7 @@ class CleanedListings:
     """The cleaned listings table written once, plus its fallback statistics.
 
     ``table`` holds the kept rows (living area and coordinates present) with
-    the raw price and lot, the exact group median and the group pick for
+    the postal code, raw price and lot, the exact group median and the group pick for
     every row's (bed, bath) group, as listed in ``group_stats``. The scalars
     are the global fallbacks: medians of valid prices over all rows, and of
     lot size over kept sold rows. Each has an exact form, which averages the
@@ -236,7 +238,7 @@ class CleanedListings:
         table = (
             attach_group_stats(features.where(kept), group_stats, list(GROUP_KEYS))
             .select(
-                "listing_id", "bed", "bath",
+                "listing_id", "zip_code_int", "bed", "bath",
                 F.col("acre_lot").alias("acre_lot_in"),
                 "house_size", "latitude", "longitude", "is_near_store", "is_sold",
                 "sold_date", "year_sold", "month_sold",

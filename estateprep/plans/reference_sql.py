@@ -505,3 +505,44 @@ nearest AS (
   QUALIFY row_number() OVER (PARTITION BY zip ORDER BY distance_km, store_id) = 1)
 SELECT l.listing_id, n.store_id AS nearest_store_id, n.distance_km
 FROM realty_listings l LEFT JOIN nearest n ON {_postal('l.zip_code')} = n.zip"""
+
+_REGION_KEYS = ["level", "state_name", "county_name", "month"]
+
+REGIONAL_PRICE_TRENDS_SQL = f"""{BASE_CTES},
+priced AS (
+  SELECT r.property_id, CAST(date_trunc('month', r.captured_at AT TIME ZONE 'UTC') AS DATE) AS month, d.price, {_postal('r.zip_code')} AS zip_code_int
+  FROM realty_listings r JOIN derived d USING (listing_id) WHERE d.price_valid
+  QUALIFY row_number() OVER (
+    PARTITION BY r.property_id, month ORDER BY r.captured_at DESC, r.ingested_at DESC, r.listing_id) = 1),
+placed AS (
+  SELECT p.month, p.price, z.state_name AS state, z.county_name AS county
+  FROM priced p LEFT JOIN zip_centroids z ON p.zip_code_int = {_postal('z.zip')}),
+region AS (
+  SELECT 'country' AS level, '' AS state_name, '' AS county_name, month, price FROM placed
+  UNION ALL SELECT 'state', state, '', month, price FROM placed WHERE state IS NOT NULL
+  UNION ALL SELECT 'county', state, county, month, price FROM placed WHERE state IS NOT NULL),
+trend AS ({quantiles_sql('region', _REGION_KEYS, 'price', [0.5], ['median_price'], 'n_properties')})
+SELECT t.level, nullif(t.state_name, '') AS state_name, nullif(t.county_name, '') AS county_name, t.month,
+  t.n_properties, t.median_price, t.median_price / b.median_price AS year_ratio
+FROM trend t LEFT JOIN trend b ON t.level = b.level AND t.state_name = b.state_name
+  AND t.county_name = b.county_name AND t.month = b.month + INTERVAL 12 MONTH"""
+
+_DRIFT_FEATURES = (*_SCALED, "is_near_store", "is_sold", "year_sold", "month_sold", "price")
+
+FEATURE_DRIFT_SQL = f"""{BASE_CTES},
+sided AS (
+  SELECT d.* REPLACE (CASE WHEN d.price_valid THEN d.price END AS price),
+    CASE WHEN r.ingested_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 1 ELSE 0 END AS old
+  FROM derived d JOIN realty_listings r USING (listing_id)),
+long AS ({' UNION ALL '.join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, old FROM sided" for f in _DRIFT_FEATURES)}),
+size AS (
+  SELECT feature, count(value) FILTER (old = 1) AS n_old, count(value) FILTER (old = 0) AS n_new,
+    sum(old) AS rows_old, sum(1 - old) AS rows_new
+  FROM long GROUP BY feature),
+gap AS (
+  SELECT feature, sum(old) OVER upto AS old_upto, sum(1 - old) OVER upto AS new_upto
+  FROM long WHERE value IS NOT NULL WINDOW upto AS (PARTITION BY feature ORDER BY value))
+SELECT s.feature, s.n_old, s.n_new, (rows_old - n_old) / nullif(rows_old, 0) AS null_share_old,
+  (rows_new - n_new) / nullif(rows_new, 0) AS null_share_new,
+  max(abs(old_upto / nullif(n_old, 0) - new_upto / nullif(n_new, 0))) AS drift
+FROM size s LEFT JOIN gap USING (feature) GROUP BY ALL"""
