@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estateprep.llm.blocks import Block, cut_batch
+from estateprep.llm.text import written
+from estateprep.operators.joins import broadcast_if_small
 
 # How much is learned of each language: this many texts, and this many
 # characters of each. An automaton takes about 300 bytes for each character.
@@ -155,6 +157,7 @@ def sample_texts(
         F.substring("text", F.greatest(place.cast("int"), F.lit(0)) + 1, F.lit(characters)).alias("part"),
     )
     counts = rows.groupBy("language").agg(F.approx_count_distinct("hash").alias("count"))
+    counts = broadcast_if_small(written(counts, "language-counts"))
     share = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
     some = rows.join(counts, "language").where(share * F.col("count") < 2 * texts + 50)
     some = some.groupBy("language", "hash").agg(F.min("part").alias("part"))
