@@ -100,7 +100,7 @@ def remove_repeated_chunks(
     """
 
     def digests(block: Block) -> np.ndarray:
-        return Hasher(block.body).hashes(*stretches(block, least))
+        return Hasher(block.body).digests(*stretches(block, least))
 
     blocks = make_blocks(documents, key)
     answers = ask(blocks, "stretches", digests, bucket_bits(blocks), 7)
@@ -118,6 +118,6 @@ def remove_repeated_chunks(
 
 def _repeated(block: Block, least: int) -> np.ndarray:
     starts, ends = stretches(block, least)
-    keys = Hasher(block.body).hashes(starts, ends)
+    keys = Hasher(block.body).digests(starts, ends)
     came, _ = known(keys, *block.answers["stretches"])
     return covered(starts[came], ends[came], len(block.body))

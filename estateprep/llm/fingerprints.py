@@ -3,12 +3,15 @@
 A text is hashed as the sum of its bytes' random values times powers of a
 fixed odd number, modulo 2**64. From running sums, the hash of any
 substring costs one subtraction and one product, so all substrings of a
-length are hashed in a few passes over the array.
+length are hashed in a few passes over the array. Texts can be built to
+collide under such sums, and long ones easily. Where equal hashes decide
+what is removed, substrings are therefore compared by :meth:`Hasher.digests`.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -55,6 +58,7 @@ class Hasher:
     """Substring hashes of one array of bytes."""
 
     def __init__(self, body: np.ndarray) -> None:
+        self._body = body
         size = 1 << max(16, int(len(body)).bit_length())
         powers, self._inverses = _powers(size)
         self._sums = np.zeros(len(body) + 1, np.uint64)
@@ -64,6 +68,12 @@ class Hasher:
         """One 64-bit hash for each substring from a start to its end."""
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64 bits of a cryptographic hash of each substring, which costs about a microsecond."""
+        body = memoryview(np.ascontiguousarray(self._body))
+        spans = zip(starts.tolist(), ends.tolist())
+        return np.frombuffer(b"".join([blake2b(body[a:b], digest_size=8).digest() for a, b in spans]), np.uint64)
+
 
 def word_hashes(block: Block, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, document and byte span of each word of a block, A-Z in lower case.

@@ -12,7 +12,7 @@ blockwise, in bounded memory:
 2. Stretches between content-defined cuts are compared along with them. All
    suffixes in a stretch that came before are settled at once.
 3. The remaining suffixes are sorted one range of buckets at a time, by
-   64-bit hashes of their first ``length`` bytes, since only equality counts.
+   64-bit digests of their first ``length`` bytes, since only equality counts.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from estateprep.llm.fingerprints import Hasher
 COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
 CYCLE = 57
 
-# Leading bits of a hash that name its range; ranges are sorted one after
+# Leading bits of a suffix's hash that name its range; ranges are sorted one after
 # another, which bounds the disk that they take.
 RANGE_BITS = 1
 
@@ -70,7 +70,7 @@ class _Suffixes:
         ends = np.minimum(np.append(begins[1:], size) + length - 1, self.end[begins])
         long = ends - begins >= length
         self.stretch, self.stretch_end = begins[long], ends[long]
-        self.stretch_keys = self.hasher.hashes(self.stretch, self.stretch_end)
+        self.stretch_keys = self.hasher.digests(self.stretch, self.stretch_end)
 
     def settle(self) -> tuple[np.ndarray, np.ndarray]:
         """(came earlier, still open) for each place, after the first answers."""
@@ -83,8 +83,12 @@ class _Suffixes:
         whole = np.arange(size) + self.length <= self.end
         return came, near & whole & ~came
 
+    def ranges(self, places: np.ndarray) -> np.ndarray:
+        """The range in which each suffix is sorted, the same for equal strings."""
+        return self.hasher.hashes(places, places + self.length) >> np.uint64(64 - RANGE_BITS)
+
     def open_keys(self, places: np.ndarray) -> np.ndarray:
-        return self.hasher.hashes(places, places + self.length)
+        return self.hasher.digests(places, places + self.length)
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id") -> DataFrame:
@@ -112,8 +116,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id")
     def in_range(part: int) -> Callable[[Block], np.ndarray]:
         def keys(block: Block) -> np.ndarray:
             suffixes = _Suffixes(block, length)
-            found = suffixes.open_keys(np.flatnonzero(suffixes.settle()[1]))
-            return found[_range_of(found) == part]
+            places = np.flatnonzero(suffixes.settle()[1])
+            return suffixes.open_keys(places[suffixes.ranges(places) == part])
 
         return keys
 
@@ -132,18 +136,14 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id")
     )
 
 
-def _range_of(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - RANGE_BITS)
-
-
 def _removed(block: Block, length: int) -> np.ndarray:
     """Which bytes of a block repeat, once all answers are in."""
     suffixes = _Suffixes(block, length)
     came, still_open = suffixes.settle()
     places = np.flatnonzero(still_open)
-    keys = suffixes.open_keys(places)
+    ranges = suffixes.ranges(places)
     for part in range(1 << RANGE_BITS):
-        own = _range_of(keys) == part
-        came[places[own][known(keys[own], *block.answers[f"range{part}"])[0]]] = True
+        own = places[ranges == part]
+        came[own[known(suffixes.open_keys(own), *block.answers[f"range{part}"])[0]]] = True
     again = np.flatnonzero(came)
     return covered(again, again + length, len(block.body))
