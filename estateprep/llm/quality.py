@@ -74,15 +74,19 @@ def measure(documents: DataFrame) -> DataFrame:
     for each rule. A null or blank text measures 0 throughout.
 
     Repeated windows are found by sorting window hashes, each with its place
-    in the low bits, which brings equal windows side by side.
+    in the low bits, which brings equal windows side by side. The more words,
+    the fewer bits of a hash are left, so those found are compared again by
+    their whole hashes.
     """
     text = text_or_empty(F.col("text"))
     words, bits, keys, at = (F.col(c) for c in ("_words", "_bits", "_keys", "_at"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
+    def window_hash(i: Column) -> Column:
+        return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+
     def packed(i: Column) -> Column:
-        window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return _shifted("shiftleft", window, bits).bitwiseOR(i.cast("long"))
+        return _shifted("shiftleft", window_hash(i), bits).bitwiseOR(i.cast("long"))
 
     def repeats(key: Column, j: Column) -> Column:
         window = _shifted("shiftright", key, bits)
@@ -91,6 +95,15 @@ def measure(documents: DataFrame) -> DataFrame:
         )
 
     place = _shifted("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def whole(key: Column) -> Column:
+        i = key.bitwiseAND(place)
+        return F.struct(window_hash(i.cast("int")).alias("window"), i.alias("at"))
+
+    def same(x: Column, j: Column) -> Column:
+        before, after = F.get(at, j - 1)["window"], F.get(at, j + 1)["window"]
+        return F.coalesce(x["window"] == before, F.lit(False)) | F.coalesce(x["window"] == after, F.lit(False))
+
     fresh = F.transform(
         at, lambda x, j: F.when(j == 0, 3).otherwise(F.least(F.lit(3), x - F.get(at, j - 1)))
     )
@@ -115,7 +128,8 @@ def measure(documents: DataFrame) -> DataFrame:
             ),
         )
         .withColumn("_at", F.filter(keys, repeats))
-        .withColumn("_at", F.sort_array(F.transform(at, lambda key: key.bitwiseAND(place))))
+        .withColumn("_at", F.sort_array(F.transform(at, whole)))
+        .withColumn("_at", F.sort_array(F.transform(F.filter(at, same), lambda x: x["at"])))
         .withColumn("_n", F.struct(*[value.cast("long").alias(name) for name, value in n.items()]))
     )
     shares = {
