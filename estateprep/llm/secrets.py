@@ -17,7 +17,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estateprep.llm.text import text_or_empty, written
+from estateprep.llm.text import bound, running_sums, text_or_empty, written
 
 # Documents per list of the index, so that a common trigram's list stays short.
 PART_ROWS = 1_000
@@ -168,28 +168,27 @@ def matches(text: Column, rule: SecretRule, order: int) -> Column:
     Matches are leftmost and don't overlap; those that are too short are dropped.
     """
     pattern = F.lit(rule.pattern)
+    # The text after the last match comes without a match.
     found = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("before"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("before"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("secret"),
     )
-
-    def add(at: Column, x: Column) -> Column:
-        start = at["end"] + F.length(x["before"])
-        end = start + F.length(x["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")
-        )
-        kept = F.when(F.length(x["secret"]) >= rule.least, F.array(span))
-        # The text after the last match comes without a match.
-        return F.struct(
-            F.coalesce(end, at["end"]).alias("end"),
-            F.concat(at["spans"], F.coalesce(kept, F.array().cast(_SPANS))).alias("spans"),
+    found = F.filter(found, lambda x: x["size"].isNotNull())
+
+    def spans(found: Column) -> Column:
+        ends = running_sums(F.transform(found, lambda x: (x["before"] + x["size"]).cast("long")))
+        return F.transform(
+            F.filter(F.arrays_zip(found.alias("match"), ends.alias("end")), lambda x: x["match"]["secret"] >= rule.least),
+            lambda x: F.struct(
+                (x["end"] - x["match"]["size"]).cast("int").alias("start"),
+                F.lit(order).alias("order"),
+                x["end"].cast("int").alias("end"),
+                F.lit(rule.kind).alias("kind"),
+            ),
         )
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(found, start, add, lambda at: at["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(rule.pattern), bound(found, spans)).otherwise(F.array().cast(_SPANS))
 
 
 _SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,39 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(sizes: Column) -> Column:
+    """For each number of an array, the sum up to and including it.
+
+    An array can't be extended without copying it, so sums are taken within
+    about as many slices as each has numbers, and over whole slices.
+    """
+
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def sums(slices: Column) -> Column:
+        def within(part: Column, i: Column) -> Column:
+            before = total(F.slice(totals, F.lit(1), i))
+            upto = F.transform(part, lambda _, j: total(F.slice(part, F.lit(1), j + 1)))
+            return bound(before, lambda start: F.transform(upto, lambda x: x + start))
+
+        totals = F.transform(slices, total)
+        return F.flatten(F.transform(slices, within))
+
+    def cut(whole: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(whole), length)
+        return F.transform(starts, lambda start: F.slice(whole, start, length))
+
+    empty = F.array().cast("array<bigint>")
+    return F.when(F.size(sizes) > 0, bound(sizes, lambda whole: bound(cut(whole), sums))).otherwise(empty)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
