@@ -18,6 +18,7 @@ blockwise, in bounded memory:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from estateprep.llm.blocks import (
     read_blocks,
 )
 from estateprep.llm.fingerprints import Hasher
+from estateprep.llm.text import written
 
 # Every difference modulo 57 occurs between two of these.
 COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
@@ -43,6 +45,10 @@ CYCLE = 57
 # another, which bounds the disk that they take.
 RANGE_BITS = 1
 
+_ANSWERS = pa.list_(
+    pa.struct([("bucket", pa.int32()), ("n", pa.int32()), ("bits", pa.list_(pa.binary()))])
+)
+
 
 class _Suffixes:
     """The suffixes of one block and what is known about them."""
@@ -59,7 +65,7 @@ class _Suffixes:
         self.reach = CYCLE - 1
         name = length - self.reach
         self.cover = places[places + name <= self.end[places]]
-        self.cover_keys = self.hasher.hashes(self.cover, self.cover + name)
+        self.cover_end = self.cover + name
         cut = np.zeros(size, bool)
         mixed = block.body[:-3].astype(np.uint32) * np.uint32(0x9E3779B1)
         for i, factor in enumerate((0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F), 1):
@@ -70,7 +76,14 @@ class _Suffixes:
         ends = np.minimum(np.append(begins[1:], size) + length - 1, self.end[begins])
         long = ends - begins >= length
         self.stretch, self.stretch_end = begins[long], ends[long]
-        self.stretch_keys = self.hasher.digests(self.stretch, self.stretch_end)
+
+    @cached_property
+    def cover_keys(self) -> np.ndarray:
+        return self.hasher.hashes(self.cover, self.cover_end)
+
+    @cached_property
+    def stretch_keys(self) -> np.ndarray:
+        return self.hasher.digests(self.stretch, self.stretch_end)
 
     def settle(self) -> tuple[np.ndarray, np.ndarray]:
         """(came earlier, still open) for each place, after the first answers."""
@@ -83,12 +96,21 @@ class _Suffixes:
         whole = np.arange(size) + self.length <= self.end
         return came, near & whole & ~came
 
-    def ranges(self, places: np.ndarray) -> np.ndarray:
-        """The range in which each suffix is sorted, the same for equal strings."""
-        return self.hasher.hashes(places, places + self.length) >> np.uint64(64 - RANGE_BITS)
 
-    def open_keys(self, places: np.ndarray) -> np.ndarray:
-        return self.hasher.digests(places, places + self.length)
+class _Open:
+    """The suffixes of one block that the first answers leave open, range by range."""
+
+    def __init__(self, block: Block, length: int) -> None:
+        self.came, still_open = block.answers["settled"]
+        self.places, self.length = np.flatnonzero(still_open), length
+        self.hasher = Hasher(block.body)
+        # Equal strings have equal hashes, and so lie in one range.
+        self.range = self.hasher.hashes(self.places, self.places + length) >> np.uint64(64 - RANGE_BITS)
+
+    def keys(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places in a range, and the digests of the strings there."""
+        places = self.places[self.range == part]
+        return places, self.hasher.digests(places, places + self.length)
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id") -> DataFrame:
@@ -113,13 +135,21 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id")
     )
     asked = blocks.join(cover, "block", "left").join(stretches, "block", "left")
 
-    def in_range(part: int) -> Callable[[Block], np.ndarray]:
-        def keys(block: Block) -> np.ndarray:
-            suffixes = _Suffixes(block, length)
-            places = np.flatnonzero(suffixes.settle()[1])
-            return suffixes.open_keys(places[suffixes.ranges(places) == part])
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in read_blocks(batch):
+                bits = [np.packbits(x).tobytes() for x in _Suffixes(block, length).settle()]
+                answer = [{"bucket": 0, "n": len(block.body), "bits": bits}]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number], pa.int64()), pa.array([answer], _ANSWERS)], ["block", "answers_settled"]
+                )
+
+    # Written, so that the ranges don't repeat it.
+    settled = asked.mapInArrow(settle, "block long, answers_settled array<struct<bucket:int,n:int,bits:array<binary>>>")
+    asked = blocks.join(written(settled, "settled"), "block")
 
-        return keys
+    def in_range(part: int) -> Callable[[Block], np.ndarray]:
+        return lambda block: _Open(block, length).keys(part)[1]
 
     ranges = [ask(asked, f"range{i}", in_range(i), bits, 7) for i in range(1 << RANGE_BITS)]
     for answers in ranges:
@@ -138,12 +168,10 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id")
 
 def _removed(block: Block, length: int) -> np.ndarray:
     """Which bytes of a block repeat, once all answers are in."""
-    suffixes = _Suffixes(block, length)
-    came, still_open = suffixes.settle()
-    places = np.flatnonzero(still_open)
-    ranges = suffixes.ranges(places)
+    suffixes = _Open(block, length)
+    came = suffixes.came.copy()
     for part in range(1 << RANGE_BITS):
-        own = places[ranges == part]
-        came[own[known(suffixes.open_keys(own), *block.answers[f"range{part}"])[0]]] = True
+        places, keys = suffixes.keys(part)
+        came[places[known(keys, *block.answers[f"range{part}"])[0]]] = True
     again = np.flatnonzero(came)
     return covered(again, again + length, len(block.body))
