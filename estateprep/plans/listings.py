@@ -68,6 +68,9 @@ CLEAN_COLUMNS = (
     "price",
 )
 
+# Raw columns that the cleaned table keeps where the listings have them.
+OPTIONAL_COLUMNS = ("property_id",)
+
 
 def with_parsed_price(
     df: DataFrame, raw: str = "price", price: str = "price", case: str = "price_case"
@@ -244,6 +247,7 @@ class CleanedListings:
                 "sold_date", "year_sold", "month_sold",
                 F.col("price").alias("price_in"), "price_case", "price_valid",
                 "group_median", "group_first",
+                *[c for c in OPTIONAL_COLUMNS if c in features.columns],
             )
         )
         path = new_work_path(spark, "cleaned-listings")
@@ -261,7 +265,8 @@ class CleanedListings:
 
     @classmethod
     def from_inputs(cls, inputs: ListingInputs) -> "CleanedListings":
-        return cls.build(derive_features(inputs.listings, inputs.stores, inputs.centroids))
+        extra = tuple(c for c in OPTIONAL_COLUMNS if c in inputs.listings.columns)
+        return cls.build(derive_features(inputs.listings, inputs.stores, inputs.centroids, extra))
 
     def rows(
         self,
