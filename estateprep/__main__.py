@@ -18,17 +18,24 @@ import argparse
 import inspect
 import json
 import sys
+from collections.abc import Callable
 
-from .plans import jobs, prepare
+from pyspark.sql import DataFrame, SparkSession
+
+from .plans import jobs, market, model_choice, prepare
 from .session import build_session
 
 
-def _job_names() -> list[str]:
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    )
+def _jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the job modules that takes a session and a data folder."""
+    return {
+        name: fn
+        for module in (jobs, market, model_choice)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+    }
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -41,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--price-strategy", default="group_median",
                    choices=["group_median", "global_median", "group_first"])
     j = sub.add_parser("job", help="run one job and write its result as Parquet")
-    j.add_argument("name", choices=_job_names())
+    j.add_argument("name", choices=sorted(_jobs()))
     j.add_argument("--data", required=True)
     j.add_argument("--out", required=True)
     args = parser.parse_args(argv)
@@ -53,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         result = run(cleaned, args.out, args.price_strategy)
         print(json.dumps({"preset": args.preset, "counts": result.counts, "paths": result.paths}))
     else:
-        getattr(jobs, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)
+        _jobs()[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
         print(json.dumps({"job": args.name, "out": args.out}))
     return 0
 
