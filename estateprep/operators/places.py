@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import trimmed
@@ -16,6 +16,7 @@ from ..session import materialize
 from .enrich import attach_group_stats
 
 EARTH_RADIUS_KM = 6371.0
+PLACE = ["latitude", "longitude"]
 
 # Edge of the smallest search cells, as a chord of the unit sphere (about
 # 100 km), and how much larger the cells of each further search are.
@@ -104,3 +105,49 @@ def nearest_site(positions: DataFrame, sites: DataFrame) -> DataFrame:
             break
         edge *= CELL_GROWTH
     return reduce(DataFrame.unionByName, found)
+
+
+def nearest_positions(positions: DataFrame, sites: DataFrame, same: list[str], enough: int) -> DataFrame:
+    """For each distinct position the nearest sites that hold ``enough`` rows together.
+
+    Only sites with equal ``same`` columns count. ``sites`` has one row per
+    ``same, latitude, longitude``, with ``n_rows``, the rows found there. A
+    position gets all sites if they hold fewer rows than asked for. Returns
+    ``same, latitude, longitude, site_latitude, site_longitude, distance_km``.
+
+    A position with enough rows of its own needs no search. The others are
+    searched in growing cells, as in :func:`nearest_site`. Tables here have
+    at most a row per postal code and value of ``same``.
+    """
+    cell = [*same, *PLACE]
+    here = [F.col(name).alias(f"site_{name}") for name in PLACE]
+    sites = materialize(sites.select(*cell, "n_rows"), "sites")
+    pending = positions.select(*cell).dropna().distinct()
+    own = pending.join(sites.where(F.col("n_rows") >= enough), cell)
+    found = [materialize(own.select(*cell, *here, F.lit(0.0).alias("distance_km")), "own-sites")]
+    edge = FIRST_CELL
+    while True:
+        pending = materialize(pending.join(found[-1], cell, "left_anti"), "positions")
+        if pending.isEmpty():
+            break
+        around = pending
+        for axis, at in enumerate(_cells(edge)):
+            around = around.withColumn(f"_c{axis}", F.explode(F.array(at - 1, at, at + 1)))
+        placed = sites.select(*same, *here, "n_rows", *[at.alias(f"_c{axis}") for axis, at in enumerate(_cells(edge))])
+        distance = distance_km(*[F.col(name) for name in (*PLACE, "site_latitude", "site_longitude")])
+        near = around.join(placed, [*same, "_c0", "_c1", "_c2"]).withColumn("distance_km", distance)
+        whole = Window.partitionBy(*cell)
+        ranked = whole.orderBy("distance_km", "site_latitude", "site_longitude")
+        before = F.sum("n_rows").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
+        near = near.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= enough)
+        near = near.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < enough)
+        if edge < WHOLE_SPHERE:
+            within = F.asin(F.lit(edge / 2)) * (2 * EARTH_RADIUS_KM)
+            near = near.withColumns(
+                {"_rows": F.sum("n_rows").over(whole), "_farthest": F.max("distance_km").over(whole)}
+            ).where((F.col("_rows") >= enough) & (F.col("_farthest") <= within))
+        found.append(materialize(near.select(*found[0].columns), "nearest-sites"))
+        if edge >= WHOLE_SPHERE:
+            break
+        edge *= CELL_GROWTH
+    return reduce(DataFrame.unionByName, found)

@@ -11,12 +11,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import postal_code
+from ..functions.parsing import listing_status, postal_code
+from ..operators.comparables import most_comparable
 from ..operators.drift import feature_drift as drift_of
-from ..operators.enrich import lookup_join
+from ..operators.enrich import coordinate_lookup, lookup_join
 from ..operators.quantiles import exact_median
 from ..operators.records import latest_per_key
 from ..operators.regression import clustered_least_squares
+from ..session import materialize
 from ..sources.tables import CENTROIDS, LISTINGS, STORES, read_table
 from . import prepare
 from .listings import MODEL_FEATURES, derive_features, with_parsed_price
@@ -24,6 +26,9 @@ from .listings import MODEL_FEATURES, derive_features, with_parsed_price
 # Listings that landed from this moment on are new to the saved statistics.
 NEW_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
+# Sold properties that a property on sale is compared with.
+COMPARABLES = 5
+
 
 def regional_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per month of the country, each state and each county, and its yearly change.
@@ -93,3 +98,36 @@ def near_store_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     own = cleaned.rows("group_median", extra=("price_valid", "zip_code_int")).where("price_valid")
     priced = own.withColumn("log_price", F.log("price"))
     return clustered_least_squares(priced, "log_price", MODEL_FEATURES, "zip_code_int")
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most comparable sold properties, with their prices, for every property on sale.
+
+    They have as many bedrooms and bathrooms and rank by distance, then by
+    difference in living area. Properties count with their latest record;
+    those without rooms, living area or coordinates take no part.
+    """
+    measures = ["bed", "bath", "house_size"]
+    columns = ["listing_id", "property_id", "captured_at", "ingested_at", "zip_code", "status", "price", *measures]
+    order = [F.desc("captured_at"), F.desc("ingested_at"), F.asc("listing_id")]
+    latest = latest_per_key(read_table(spark, data_dir, LISTINGS).select(*columns), "property_id", order)
+    coded = with_parsed_price(latest).select(
+        "property_id", *measures, "price", "price_case",
+        listing_status("status").alias("status"), postal_code("zip_code").alias("zip_code_int"),
+    )
+    located = coordinate_lookup(coded, read_table(spark, data_dir, CENTROIDS))
+    compared = [*measures, "latitude", "longitude"]
+    # NaN is greater than any number.
+    finite = {name: F.when(F.abs(F.col(name)) < float("inf"), F.col(name)) for name in compared}
+    homes = located.withColumns(finite).dropna(subset=compared).where("status in ('for_sale', 'sold')")
+    homes = materialize(homes.select("property_id", *compared, "status", "price", "price_case"), "latest-homes")
+    subjects = homes.where("status = 'for_sale'").select("property_id", *compared)
+    sold = homes.where("status = 'sold' and price_case = 'valid'")
+    found = most_comparable(subjects, sold, ["bed", "bath"], "house_size", "property_id", "price", COMPARABLES)
+    return found.select(
+        "property_id",
+        F.col("rank").alias("comp_rank"),
+        F.col("offer").alias("comp_property_id"),
+        F.col("offer_value").alias("comp_price"),
+        "distance_km",
+    )

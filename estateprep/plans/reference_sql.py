@@ -474,12 +474,11 @@ SELECT brokered_by, n_listings, n_listings / sum(n_listings) OVER () AS share,
   sum(n_listings) OVER (ORDER BY n_listings DESC RANGE UNBOUNDED PRECEDING) / sum(n_listings) OVER () AS top_share
 FROM sizes"""
 
-LISTING_STATUS_SQL = r"""
-SELECT listing_id, status AS raw_status,
-  CASE WHEN regexp_matches(status, '(?i)^\s*for[\s_]+sale\s*$') THEN 'for_sale'
+_STATUS = r"""CASE WHEN regexp_matches(status, '(?i)^\s*for[\s_]+sale\s*$') THEN 'for_sale'
        WHEN regexp_matches(status, '(?i)^\s*sold\s*$') THEN 'sold'
-       WHEN regexp_matches(status, '(?i)^\s*ready[\s_]+to[\s_]+build\s*$') THEN 'ready_to_build' END AS status
-FROM realty_listings"""
+       WHEN regexp_matches(status, '(?i)^\s*ready[\s_]+to[\s_]+build\s*$') THEN 'ready_to_build' END"""
+
+LISTING_STATUS_SQL = f"SELECT listing_id, status AS raw_status, {_STATUS} AS status FROM realty_listings"
 
 GEOCODED_PLACES_SQL = f"""
 WITH place AS (
@@ -546,3 +545,35 @@ SELECT s.feature, s.n_old, s.n_new, (rows_old - n_old) / nullif(rows_old, 0) AS
   (rows_new - n_new) / nullif(rows_new, 0) AS null_share_new,
   max(abs(old_upto / nullif(n_old, 0) - new_upto / nullif(n_new, 0))) AS drift
 FROM size s LEFT JOIN gap USING (feature) GROUP BY ALL"""
+
+COMPARABLE_SALES_SQL = f"""{BASE_CTES},
+home AS (
+  SELECT l.property_id, {_STATUS} AS status, d.price, d.price_valid, d.bed, d.bath, d.house_size, d.latitude, d.longitude
+  FROM ({LATEST_LISTINGS_SQL}) l JOIN derived d USING (listing_id)
+  WHERE isfinite(d.bed) AND isfinite(d.bath) AND isfinite(d.house_size) AND isfinite(d.latitude) AND isfinite(d.longitude)),
+pair AS (
+  SELECT s.property_id, c.property_id AS comp_property_id, c.price AS comp_price,
+    abs(s.house_size - c.house_size) AS gap, 2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(c.latitude - s.latitude) / 2), 2) + cos(radians(s.latitude)) * cos(radians(c.latitude))
+    * pow(sin(radians(c.longitude - s.longitude) / 2), 2)))) AS distance_km
+  FROM home s JOIN home c ON s.bed = c.bed AND s.bath = c.bath
+  WHERE s.status = 'for_sale' AND c.status = 'sold' AND c.price_valid)
+SELECT property_id, CAST(row_number() OVER best AS INTEGER) AS comp_rank, comp_property_id, comp_price, distance_km
+FROM pair WINDOW best AS (PARTITION BY property_id ORDER BY distance_km, gap, comp_property_id)
+QUALIFY comp_rank <= 5"""
+
+# A property's records in order of time, one for each moment.
+PROPERTY_PRICE_HISTORY_SQL = f"""{BASE_CTES},
+record AS (
+  SELECT l.property_id, l.captured_at, CASE WHEN d.price_valid THEN d.price END AS price, {_STATUS} AS status
+  FROM realty_listings l JOIN derived d USING (listing_id)
+  WHERE l.property_id IS NOT NULL AND l.captured_at IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY l.property_id, l.captured_at ORDER BY l.ingested_at DESC NULLS LAST, l.listing_id) = 1),
+version AS (
+  SELECT * FROM record WINDOW past AS (PARTITION BY property_id ORDER BY captured_at)
+  QUALIFY row_number() OVER past = 1 OR price IS DISTINCT FROM lag(price) OVER past
+    OR status IS DISTINCT FROM lag(status) OVER past)
+SELECT property_id, captured_at AS valid_from,
+  lead(captured_at) OVER (PARTITION BY property_id ORDER BY captured_at) AS valid_to, price, status
+FROM version"""

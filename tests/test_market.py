@@ -15,6 +15,7 @@ DATA_SETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
 CASES = {
     "regional_price_trends": reference_sql.REGIONAL_PRICE_TRENDS_SQL,
     "feature_drift": reference_sql.FEATURE_DRIFT_SQL,
+    "comparable_sales": reference_sql.COMPARABLE_SALES_SQL,
 }
 
 
