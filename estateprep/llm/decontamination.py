@@ -9,7 +9,10 @@ skipped at once.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,80 +38,115 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 
 class ItemAutomaton:
-    """The generalised suffix automaton of items, given as arrays of word hashes."""
+    """The generalised suffix automaton of items, given as arrays of word hashes.
+
+    States and transitions lie in flat arrays, as every Python worker holds a
+    copy. Windows that end in one state and are equally long form a group,
+    with the items they come from.
+    """
 
     def __init__(self, items: list[tuple[str, np.ndarray]], window: int) -> None:
-        self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
         items = [(name, words) for name, words in items if len(words)]
+        self.names = [name for name, _ in items]
         self.least = min((min(len(words), window) for _, words in items), default=0)
         pairs = [_pairs(words) for _, words in items]
         self.pairs = np.unique(np.concatenate([np.empty(0, np.uint64), *pairs]))
-        for _, words in items:
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self._connect([words for _, words in items])
+        self._mark([words for _, words in items], window)
+
+    def _connect(self, items: list[np.ndarray]) -> None:
+        """Build all states, then lay out their transitions state by state, in order of words."""
+        following: list[dict[int, int]] = [{}]
+        for words in items:
             last = 0
             for word in words.tolist():
-                last = self._extend(last, word)
-        marks: dict[int, dict[int, set[str]]] = {}
-        for name, words in items:
-            size = min(len(words), window)
-            for _, state, length in self._walk(words.tolist()):
-                if length >= size:
-                    while self.length[self.link[state]] >= size:
-                        state = self.link[state]
-                    marks.setdefault(state, {}).setdefault(size, set()).add(name)
-        # The windows that end wherever a state is reached, shortest first.
-        self.found: list[tuple] = [()] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            own = tuple(sorted((n, frozenset(names)) for n, names in marks.get(state, {}).items()))
-            self.found[state] = self.found[self.link[state]] + own
-
-    def _extend(self, last: int, word: int) -> int:
+                last = self._extend(following, last, word)
+        self.first = array("i", [0, *accumulate(map(len, following))])
+        self.word, self.target = array("Q"), array("i")
+        for state, own in enumerate(following):
+            for word in sorted(own):
+                self.word.append(word)
+                self.target.append(own[word])
+            following[state] = None
+
+    def _extend(self, following: list[dict[int, int]], last: int, word: int) -> int:
         """Add a word after state ``last`` and return the new last state."""
-        known = self.next[last].get(word)
+        known = following[last].get(word)
         if known is not None and self.length[known] == self.length[last] + 1:
             return known
         if known is not None:
-            return self._split(last, word, known)
-        state = self._add({}, self.length[last] + 1, 0)
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = state
+            return self._split(following, last, word, known)
+        state = self._add(following, {}, self.length[last] + 1, 0)
+        while last >= 0 and word not in following[last]:
+            following[last][word] = state
             last = self.link[last]
         if last >= 0:
-            known = self.next[last][word]
+            known = following[last][word]
             exact = self.length[known] == self.length[last] + 1
-            self.link[state] = known if exact else self._split(last, word, known)
+            self.link[state] = known if exact else self._split(following, last, word, known)
         return state
 
-    def _split(self, last: int, word: int, known: int) -> int:
+    def _split(self, following: list[dict[int, int]], last: int, word: int, known: int) -> int:
         """Give the shorter runs of state ``known`` a state of their own."""
-        state = self._add(dict(self.next[known]), self.length[last] + 1, self.link[known])
+        state = self._add(following, dict(following[known]), self.length[last] + 1, self.link[known])
         self.link[known] = state
-        while last >= 0 and self.next[last].get(word) == known:
-            self.next[last][word] = state
+        while last >= 0 and following[last].get(word) == known:
+            following[last][word] = state
             last = self.link[last]
         return state
 
-    def _add(self, following: dict[int, int], length: int, link: int) -> int:
-        self.next.append(following)
+    def _add(self, following: list[dict[int, int]], own: dict[int, int], length: int, link: int) -> int:
+        following.append(own)
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        return len(following) - 1
+
+    def _mark(self, items: list[np.ndarray], window: int) -> None:
+        """Note in which states windows of items end."""
+        ends = array("i")
+        for item, words in enumerate(items):
+            size = min(len(words), window)
+            for _, state, length in self._walk(words.tolist()):
+                if length >= size:
+                    while self.length[self.link[state]] >= size:
+                        state = self.link[state]
+                    ends.extend((state, size, item))
+        marks = np.unique(np.frombuffer(ends, np.int32).reshape(-1, 3), axis=0)
+        new = np.ones(len(marks), bool)
+        new[1:] = (marks[1:, :2] != marks[:-1, :2]).any(axis=1)
+        starts = np.flatnonzero(new)
+        self.items = marks[:, 2].copy()
+        self.group_items = np.append(starts, len(marks))
+        self.group_size = array("i", marks[starts, 1].tobytes())
+        states = np.arange(len(self.length) + 1)
+        self.groups = array("i", np.searchsorted(marks[starts, 0], states).astype(np.int32).tobytes())
+        # The longest run ending in a state, itself included, that ends a window.
+        self.marked = array("i", bytes(4 * len(self.length)))
+        for state in np.argsort(np.frombuffer(self.length, np.int32), kind="stable")[1:].tolist():
+            own = self.groups[state] < self.groups[state + 1]
+            self.marked[state] = state if own else self.marked[self.link[state]]
+
+    def _next(self, state: int, word: int) -> int | None:
+        last = self.first[state + 1]
+        at = bisect_left(self.word, word, self.first[state], last)
+        return self.target[at] if at < last and self.word[at] == word else None
 
     def _walk(self, words: list[int]) -> Iterator[tuple[int, int, int]]:
         """(place, state, length of the longest run ending there) for each word."""
         state = length = 0
         for place, word in enumerate(words):
-            while state and word not in self.next[state]:
+            following = self._next(state, word)
+            while state and following is None:
                 state = self.link[state]
                 length = self.length[state]
-            following = self.next[state].get(word)
+                following = self._next(state, word)
             if following is not None:
                 state, length = following, length + 1
             yield place, state, length
 
-    def windows(self, words: np.ndarray) -> Iterator[tuple[int, int, frozenset[str]]]:
-        """(start, end, items) of each window of an item among a document's words."""
+    def windows(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(start, end, group) of each window of an item among a document's words."""
         if not self.least or not len(words):
             return
         if self.least == 1:
@@ -122,9 +160,18 @@ class ItemAutomaton:
             stretches = zip(first[long].tolist(), last[long].tolist())
         for first, last in stretches:
             for place, state, length in self._walk(words[first:last].tolist()):
-                for size, names in self.found[state]:
-                    if size <= length:
-                        yield first + place + 1 - size, first + place + 1, names
+                state = self.marked[state]
+                while state:
+                    for group in range(self.groups[state], self.groups[state + 1]):
+                        size = self.group_size[group]
+                        if size <= length:
+                            yield first + place + 1 - size, first + place + 1, group
+                    state = self.marked[self.link[state]]
+
+    def items_of(self, groups: set[int]) -> set[str]:
+        """The items that windows of these groups come from."""
+        found = [self.items[self.group_items[g] : self.group_items[g + 1]] for g in groups]
+        return {self.names[i] for i in np.unique(np.concatenate(found)).tolist()} if found else set()
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -183,7 +230,7 @@ def _marker(held):
                     old = before or {"spans": [], "items": []}
                     own = [(s["start"], s["end"]) for s in old["spans"]]
                     spans.append(_merged(own + [(start, end) for start, end, _ in found]))
-                    items.append(sorted(set(old["items"]).union(*(names for *_, names in found))))
+                    items.append(sorted(held.value.items_of({group for *_, group in found}).union(old["items"])))
                 leaks = pa.StructArray.from_arrays(
                     [
                         pa.array(np.diff(cuts), pa.int64()),
