@@ -16,7 +16,16 @@ from estateprep.llm.known_licenses import KNOWN_LICENSES
 from estateprep.llm.text import text_or_empty
 from estateprep.operators.joins import broadcast_if_small, literal_rows
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved\.?[^\p{L}\p{N}\n]*$"
+# Lines that state who holds the rights: they name a year, a sign, a blank to
+# fill in, or a holder. Other lines can begin with "copyright" by chance of
+# line breaks, and belong to the wording.
+_NO_HOLDER = "Holder|Owner|Licen[sc]e|Law|Notice|Act|Treat|And|Or|In"
+_HELD = r"copyright\b[^\p{L}\p{N}\n]*(?:\(c\)|©|[\[<{]|\d{4}|by\b)|(?:\(c\)|©)[^\p{L}\p{N}\n]*\d{4}"
+_HOLDER = rf"(?-i:Copyright\s+(?!{_NO_HOLDER})\p{{Lu}}\p{{Ll}})"
+COPYRIGHT_LINE = (
+    rf"(?im)^[^\p{{L}}\p{{N}}\n]*(?:{_HELD}|{_HOLDER})[^\n]*$"
+    r"|^[^\p{L}\p{N}\n]*all rights reserved\.?[^\p{L}\p{N}\n]*$"
+)
 
 # Spellings that licence guidelines treat as the same word, after punctuation is gone.
 SAME_WORDS = {

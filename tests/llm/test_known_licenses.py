@@ -1,5 +1,7 @@
 """Full licence texts are recognised as a whole."""
 
+import re
+import textwrap
 from importlib.resources import files
 
 from estateprep.llm import licenses
@@ -41,3 +43,30 @@ def test_full_texts_are_recognised(spark):
     found = licenses.scan_licenses(documents, licenses.known_licenses(spark)).collect()
     assert len(found) == len(rows)
     assert [(r.doc_id, r.license) for r in found if r.doc_id != r.license] == []
+
+
+def rewrapped(text, width):
+    """The text with other line breaks; paragraphs that state a copyright keep theirs."""
+    out = []
+    for part in re.split(r"\n\s*\n", text):
+        held = re.search(r"(?i)copyright\W+(\(c\)|\d|\[|<)|all rights reserved", part)
+        out.append(part if held else textwrap.fill(" ".join(part.split()), width, break_long_words=False))
+    return "\n\n".join(out)
+
+
+def test_line_breaks_make_no_difference(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r.license: r.text for r in known.collect() if len(r.text) > 600}
+    texts["BSD-2-Clause"] = BSD_2
+    rows = [(f"{name} {width}", rewrapped(text, width)) for name, text in texts.items() for width in (11, 30, 47, 64, 100)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert len(found) == len(rows) > 50
+    assert [(r.doc_id, r.license) for r in found if not r.license] == []
+
+
+def test_holders_make_no_difference(spark):
+    known = licenses.known_licenses(spark)
+    lines = ["Copyright 2001 Somebody", "© 1999 Some Body", "(c) 2020, X", "Copyright Some Body", "COPYRIGHT (C) X", "Copyright <year> <owner>"]
+    rows = [(line, BSD_2.replace("Copyright (c) 2021, Somebody", line)) for line in lines]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {r.doc_id: r.license for r in found} == dict.fromkeys(lines, found[0].license) and found[0].license
