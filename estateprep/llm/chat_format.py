@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,14 +45,17 @@ def split_marker(line: str) -> tuple[str, str]:
     return kind, line if kind == "name" else line[found.end() :]
 
 
-def features(lines: list[str]) -> list[tuple[str, str, str]]:
-    """Marker kind, length class and last character class of each line."""
+def features(lines: list[str], opens: bool = True) -> list[tuple[str, str, str]]:
+    """Marker kind, length class and last character class of each line.
+
+    ``opens`` tells whether the first line is the first of its transcript.
+    """
     out = []
     for place, line in enumerate(lines):
         kind, said = split_marker(line)
         end = said.rstrip()[-1:]
         last = end if end in "?!.:" else "other"
-        first = "first " if place == 0 else ""
+        first = "first " if opens and place == 0 else ""
         out.append((f"marker {first}{kind}", f"length {len(said).bit_length()}", f"end {last}"))
     return out
 
@@ -66,6 +69,10 @@ class RoleModel:
     emit: dict[str, np.ndarray]
     unseen: np.ndarray
 
+    def score(self, values: Sequence[str]) -> np.ndarray:
+        """Log probabilities of a line's features in each state."""
+        return sum(self.emit.get(value, self.unseen) for value in values)
+
     def states(self, lines: list[str]) -> list[int]:
         """The likeliest state of each line, by the Viterbi algorithm."""
         if not lines:
@@ -76,40 +83,49 @@ class RoleModel:
                 ways = score[:, None] + self.step
                 back.append(ways.argmax(axis=0))
                 score = ways.max(axis=0)
-            score = score + sum(self.emit.get(value, self.unseen) for value in values)
+            score = score + self.score(values)
         path = [int(score.argmax())]
         for choice in reversed(back):
             path.append(int(choice[path[-1]]))
         return path[::-1]
 
 
-def fit_roles(labelled: DataFrame) -> RoleModel:
+def fit_roles(labelled: DataFrame, described: bool = False) -> RoleModel:
     """Fit the model on transcripts with known roles: (lines, roles), two arrays of a length.
 
     All rows are counted; only the counts, a few dozen, reach the driver.
     Lines with a null or unknown role, and rows whose arrays differ in
-    length, are left out.
+    length, are left out. If ``described``, rows are stretches of transcripts
+    instead: (traits, roles, opens), the features of the lines in place of the
+    lines, and whether the stretch is a transcript's first.
     """
+    columns = ["traits", "roles", "opens"] if described else ["lines", "roles"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for row in batch.to_pylist():
-                lines, roles = row["lines"] or [], row["roles"] or []
+                lines, roles = row[columns[0]] or [], row["roles"] or []
                 if len(lines) != len(roles):
                     continue
-                before = "start"
-                for values, role in zip(features([x or "" for x in lines]), roles):
+                before = "start" if row.get("opens", True) else ""
+                if not described:
+                    lines = features([x or "" for x in lines])
+                elif before and lines:
+                    lines[0][0] = lines[0][0].replace("marker", "marker first", 1)
+                for values, role in zip(lines, roles):
                     if role in ROLES:
                         state = f"{role} {'goes on' if before.startswith(role) else 'begins'}"
-                        seen.update((value, state) for value in (*values, f"after {before}"))
+                        seen.update((value, state) for value in values)
+                        if before:
+                            seen[f"after {before}", state] += 1
                         before = state
         yield pa.RecordBatch.from_pylist(
             [{"value": value, "state": state, "n": n} for (value, state), n in seen.items()],
             pa.schema([("value", pa.string()), ("state", pa.string()), ("n", pa.int64())]),
         )
 
-    counts = labelled.select("lines", "roles").mapInArrow(count, "value string, state string, n long")
+    counts = labelled.select(*columns).mapInArrow(count, "value string, state string, n long")
     table: dict[str, np.ndarray] = {}
     for row in counts.groupBy("value", "state").agg(F.sum("n").alias("n")).collect():
         table.setdefault(row["value"], np.ones(len(STATES)))[STATES.index(row["state"])] += row["n"]
