@@ -43,7 +43,8 @@ def make_blocks(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """Cut documents into a written table of (block, ids, ends, body).
 
     Blocks are numbered in the order of ``key``; rows with equal keys follow
-    in the order of a hash of their text. A null text is empty.
+    in the order of a hash of their text. A null text is empty. Bodies are
+    compressed, as they are shuffled when answers are joined to them.
     """
     kind = documents.schema[key].dataType.simpleString()
     ordered = (
@@ -78,7 +79,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([number], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(block.ids)], pa.int32()), block.ids),
                     pa.array([block.ends.astype(np.int32)], pa.list_(pa.int32())),
-                    pa.array([block.body.tobytes()], pa.binary()),
+                    pa.array([pa.compress(block.body.tobytes(), "zstd", asbytes=True)], pa.binary()),
                 ],
                 ["block", "ids", "ends", "body"],
             )
@@ -89,8 +90,8 @@ def read_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """The blocks of an Arrow batch, with the answers joined to them."""
     asked = [name for name in batch.schema.names if name.startswith("answers_")]
     for i in range(batch.num_rows):
-        body = np.frombuffer(batch.column("body")[i].as_buffer(), np.uint8)
         ends = np.asarray(batch.column("ends")[i].values, np.int64)
+        body = np.frombuffer(pa.decompress(batch.column("body")[i].as_buffer(), int(ends[-1]), "zstd"), np.uint8)
         block = Block(batch.column("ids")[i].values, ends, body)
         for name in asked:
             buckets = [
@@ -103,7 +104,7 @@ def read_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
 
 def bucket_bits(blocks: DataFrame) -> int:
     """Leading bits that name a bucket, so that buckets keep their size as the corpus grows."""
-    size = blocks.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     return max(LEAST_BUCKET_BITS, int(size // BUCKET_BYTES).bit_length())
 
 

@@ -12,7 +12,8 @@ steps, none of which can lose one:
 3. A family is laid out by size in tiles. Within reach in size, hashed
    bitmaps bound each overlap from above; only pairs that pass have their
    sorted shingle arrays intersected. Sets already connected are not
-   compared again.
+   compared again. Tiles are sent as texts and hashed again where they are
+   compared, since the hashes of a text take several times its space.
 4. Families of several tiles compare each tile with one set of every tile's
    largest group, and finally with all sets outside the family's largest
    group. Any link still missing touches one of those.
@@ -27,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateprep.llm.blocks import Block, ask, bucket_bits, known, make_blocks, read_blocks
+from estateprep.llm.blocks import Block, ask, bucket_bits, cut_batch, known, make_blocks, read_blocks
 from estateprep.llm.components import connected
 from estateprep.llm.fingerprints import SPACE, mixed, word_hashes
-from estateprep.llm.text import written
+from estateprep.llm.text import discard, written
 from estateprep.operators.joins import broadcast_if_small
 
 TILE_SETS = 1_000
@@ -80,13 +81,13 @@ def _sets(block: Block, words: int, percent: int) -> pa.RecordBatch:
     cuts = np.searchsorted(of, np.arange(len(block.ends) + 1))
     sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]) for x in (keys, mixed(~keys))]
     digests = [(x[cuts[1:]] - x[cuts[:-1]]).view(np.int64) for x in sums]
-    grams, starts = [], []
-    for first, last in zip(cuts[:-1], cuts[1:]):
+    texts, starts = [], []
+    for first, last, begin, end in zip(cuts[:-1], cuts[1:], [0, *block.ends[:-1]], block.ends):
         own, kept = keys[first:last], common[first:last]
         shared = own[kept][np.argsort(rank[first:last][kept], kind="stable")]
         spare = len(shared) - -(-percent * len(own) // 100)
         possible = len(own) > 0 and spare >= 0
-        grams.append(own.tobytes() if possible else None)
+        texts.append(block.body[begin:end].tobytes() if possible else None)
         starts.append(shared[: spare + 1].view(np.int64) if possible else None)
     return pa.RecordBatch.from_arrays(
         [
@@ -94,20 +95,24 @@ def _sets(block: Block, words: int, percent: int) -> pa.RecordBatch:
             pa.array(np.diff(cuts), pa.int64()),
             pa.array(digests[0]),
             pa.array(digests[1]),
-            pa.array(grams, pa.binary()),
+            pa.array(texts, pa.binary()),
             pa.array(starts, pa.list_(pa.int64())),
         ],
-        ["id", "n", "low", "high", "grams", "starts"],
+        ["id", "n", "low", "high", "text", "starts"],
     )
 
 
 class _Tile:
     """Sets to compare: ids, groups they are in so far, sorted arrays and bitmaps."""
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, words: int) -> None:
         self.ids = rows["id"].to_numpy()
         self.group = rows["root"].to_numpy().copy()
-        self.grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["grams"]]
+        self.grams = []
+        for batch in rows.to_batches():
+            for _, block in cut_batch(batch, "id"):
+                keys, of = shingles(block, words)
+                self.grams += np.split(keys, np.searchsorted(of, np.arange(1, len(block.ends))))
         self.size = np.array([len(x) for x in self.grams], np.int64)
         bits = np.zeros((len(self.grams), BITMAP_WORDS * 64), np.uint8)
         for row, grams in zip(bits, self.grams):
@@ -144,24 +149,24 @@ def _link(left: _Tile, right: _Tile, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _within(percent: int):
+def _within(percent: int, words: int):
     def label(rows: pa.Table) -> pa.Table:
-        tile = _Tile(rows)
+        tile = _Tile(rows, words)
         _link(tile, tile, percent)
         return pa.table({"id": rows["id"], "family": rows["family"], "tile": rows["tile"], "root": tile.group})
 
     return label
 
 
-def _across(percent: int):
+def _across(percent: int, words: int):
     def links(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = _link(_Tile(left), _Tile(right), percent) if len(left) and len(right) else []
+        found = _link(_Tile(left, words), _Tile(right, words), percent) if len(left) and len(right) else []
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return links
 
 
-def _compare(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+def _compare(members: DataFrame, others: DataFrame, percent: int, words: int) -> DataFrame:
     """Links between the tiles of ``members`` and those of ``others`` in reach of their sizes."""
     spans = [
         side.groupBy("family", "tile").agg(F.min("n").alias(f"{p}_min"), F.max("n").alias(f"{p}_max"))
@@ -177,11 +182,11 @@ def _compare(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     for side, p in ((members, "l"), (others, "r")):
         keyed = side.withColumnRenamed("tile", f"{p}_tile").join(pairs, ["family", f"{p}_tile"])
         # toDF gives both sides columns of their own, as they come from the same table.
-        columns = ["family", "l_tile", "r_tile", "id", "root", "grams"]
+        columns = ["family", "l_tile", "r_tile", "id", "root", "text"]
         sides.append(keyed.select(*columns).toDF(*columns))
     keys = ["family", "l_tile", "r_tile"]
     compared = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys))
-    return written(compared.applyInArrow(_across(percent), "a long, b long"), "found")
+    return written(compared.applyInArrow(_across(percent, words), "a long, b long"), "found")
 
 
 def similar_documents(
@@ -205,16 +210,17 @@ def similar_documents(
 
     sets = written(
         blocks.join(asked, "block", "left").mapInArrow(
-            profile, "id long, n long, low long, high long, grams binary, starts array<long>"
+            profile, "id long, n long, low long, high long, text binary, starts array<long>"
         ),
         "sets",
     )
+    discard(blocks)
     same = ["n", "low", "high"]
     filled = sets.where("n > 0 and id is not null")
     classes = written(filled.groupBy(*same).agg(F.min("id").alias("id"), F.count("id").alias("copies")), "classes")
     # One set stands for all its equals.
-    alone = filled.where("grams is not null").join(classes.select("id"), "id", "left_semi")
-    roots = connected(_links(alone.select("id", "n", "grams", "starts"), percent))
+    alone = filled.where("text is not null").join(classes.select("id"), "id", "left_semi")
+    roots = connected(_links(alone.select("id", "n", "text", "starts"), percent, words))
     changed = (
         classes.join(roots, "id", "left")
         .withColumn("component_id", F.coalesce("root", "id"))
@@ -227,13 +233,14 @@ def similar_documents(
     )
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Links (a, b) that connect whatever is similar among distinct sets."""
     tokens = written(sets.select("id", F.explode("starts").alias("token")), "tokens")
     meeting = tokens.groupBy("token").agg(F.min("id").alias("first"), F.count("id").alias("sets"))
     meeting = written(meeting.where("sets > 1").select("token", "first"), "meeting")
     met = tokens.join(meeting, "token").select(F.col("id").alias("a"), F.col("first").alias("b"))
     families = written(connected(met).withColumnRenamed("root", "family"), "families")
+    discard(tokens, meeting)
     counts = families.groupBy("family").agg(F.count("id").alias("members"))
     band = F.floor(F.log("n") / np.log(100 / percent)).cast("int")
     parts = F.ceil(F.col("members") / TILE_SETS)
@@ -241,29 +248,32 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         F.concat_ws(":", band, F.pmod(F.xxhash64("id"), parts))
     )
     members = (
-        sets.select("id", "n", "grams")
+        sets.select("id", "n", "text")
         .join(families, "id")
         .join(broadcast_if_small(counts), "family")
-        .select("family", tile.alias("tile"), "id", "n", "grams", F.col("id").alias("root"))
+        .select("family", tile.alias("tile"), "id", "n", "text", F.col("id").alias("root"))
     )
     members = written(members, "members")
     labels = written(
         members.groupBy("family", "tile").applyInArrow(
-            _within(percent), "id long, family long, tile string, root long"
+            _within(percent, words), "id long, family long, tile string, root long"
         ),
         "labels",
     )
     links = labels.select(F.col("id").alias("a"), F.col("root").alias("b"))
     large = members.where("tile != 'all'").drop("root")
     if large.isEmpty():
+        discard(members)
         return links
     grouped = large.join(labels.select("id", "root"), "id")
     groups = grouped.groupBy("family", "tile", "root").agg(F.count("id").alias("members"))
     largest = groups.groupBy("family", "tile").agg(F.max_by("root", F.struct("members", "root")).alias("id"))
     chosen = grouped.join(largest.select("id"), "id").withColumn("tile", F.split_part("tile", F.lit(":"), F.lit(1)))
-    links = links.union(_compare(grouped, chosen.select(grouped.columns), percent))
+    links = links.union(_compare(grouped, chosen.select(grouped.columns), percent, words))
     joined = large.join(connected(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = joined.groupBy("family", "root").agg(F.count("id").alias("members"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
     outside = joined.join(broadcast_if_small(written(main, "main")), "family").where("root != main")
-    return links.union(_compare(joined, outside.drop("main"), percent))
+    links = links.union(_compare(joined, outside.drop("main"), percent, words))
+    discard(members)
+    return links

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
+# Where written() put the tables that are still in use.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def text_or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -85,7 +89,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`written` returned; nothing may read them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def numbered(

@@ -1,10 +1,13 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from estateprep.llm import ngram_join
+from estateprep.session import work_dir
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -58,3 +61,32 @@ def test_components_match_all_pairs(spark, monkeypatch, tile_sets):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, root string")
     assert ngram_join.similar_documents(empty).count() == 0
+
+
+def test_similar_sets_take_no_more_space_than_their_texts(spark, monkeypatch):
+    """Made-up documents that all have near copies, so that each must be compared."""
+    written, sizes = ngram_join.written, {}
+
+    def weighed(df, name):
+        table = written(df, name)
+        if "text" in table.columns:
+            sizes[name] = table.agg(F.sum(F.octet_length("text"))).first()[0]
+        return table
+
+    monkeypatch.setattr(ngram_join, "written", weighed)
+    rng = random.Random(5)
+    bases = [[rng.choice(WORDS) for _ in range(200)] for _ in range(20)]
+    rows = [(i, " ".join([*bases[i % 20], f"end{i}"])) for i in range(100)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 20 for i in range(100)}
+    whole = sum(len(text) for _, text in rows)
+    assert sizes == {"sets": whole, "members": whole}
+
+
+def test_tables_on_the_way_are_removed(spark):
+    """Blocks hold every text once more; they go when the sets are known."""
+    before = set(glob(f"{work_dir(spark).removeprefix('file:')}/*"))
+    rows = [(i, f"one two three four five six {i // 2}") for i in range(10)]
+    assert ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).count() == 10
+    left = {path.rsplit("/", 1)[1].split("-")[0] for path in set(glob(f"{work_dir(spark).removeprefix('file:')}/*")) - before}
+    assert "sets" in left and not left & {"blocks", "tokens", "meeting", "members"}
