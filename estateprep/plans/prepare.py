@@ -40,6 +40,8 @@ ROBUST_CSV_SCHEMA = (
 )
 FLAT_CSV_SCHEMA = ", ".join(f"f{i} double" for i in range(len(MODEL_FEATURES))) + ", price double"
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass
 class PreparedSplits:
@@ -55,8 +57,10 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
 
     Earlier output at ``output_dir`` is replaced. With ``one_file_each``,
     rows are first gathered by split, so each folder gets exactly one data
-    file, and the two splits are written by two tasks in parallel. Returns
-    the rows written per split, counted while writing.
+    file, and the two splits are written by two tasks in parallel. A task
+    keeps a file open for each split, as it would otherwise have to sort all
+    its rows by split first. Returns the rows written per split, counted
+    while writing.
     """
     obs = Observation()
     if one_file_each:
@@ -66,7 +70,13 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
         F.count_if(F.col("split") == "train").alias("train"),
         F.count_if(F.col("split") == "test").alias("test"),
     )
-    observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, "2")
+    try:
+        observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
+    finally:
+        conf.set(OPEN_FILES, before)
     counts = {part: int(obs.get[part]) for part in ("train", "test")}
     for part, n in counts.items():
         if n == 0:  # an empty split still gets its folder, with the header alone

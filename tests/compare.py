@@ -66,3 +66,9 @@ def mismatches(spark_df, con, sql: str, limit: int = 5) -> list[str]:
             if len(problems) >= limit:
                 break
     return problems
+
+
+def last_plan(spark):
+    """The plan of the last query that ran, as Spark describes it."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
