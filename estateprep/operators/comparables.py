@@ -24,7 +24,8 @@ def most_comparable(
     to ``count`` per position and measure. Positions are then matched with
     positions, and within one position a running window finds the measures
     just below and above each one asked for. What a task sorts at once is
-    thus the different measures at one position, not its rows.
+    thus the different measures at one position, not its rows. All of these
+    tables grow with the input, so none is broadcast.
     """
     compared = [*same, *PLACE, measure]
     cell = [*same, *PLACE]
@@ -38,7 +39,7 @@ def most_comparable(
     asked = materialize(subjects.select(*compared).distinct(), "asked")
 
     sites = sizes.groupBy(*cell).agg(F.sum(F.size("_offers")).alias("n_rows"))
-    wanted = asked.join(nearest_positions(asked.select(*cell), sites, same, count), cell)
+    wanted = asked.join(nearest_positions(asked.select(*cell), sites, same, count).hint("merge"), cell)
     wanted = materialize(wanted, "wanted-positions")
     questions = wanted.select(*same, *[F.col(s).alias(name) for s, name in site.items()], measure).distinct()
     answers = _closest_measures(sizes, questions, cell, measure, count)
@@ -48,11 +49,11 @@ def most_comparable(
         "_closest", lambda o: F.struct("distance_km", o["gap"].alias("gap"), o["offer"].alias("offer"), o["offer_value"].alias("offer_value"))
     )
     best = (
-        wanted.join(answers, [*same, *site, measure])
+        wanted.join(answers.hint("merge"), [*same, *site, measure])
         .groupBy(*compared)
         .agg(F.slice(F.array_sort(F.flatten(F.collect_list(ranked))), 1, count).alias("_best"))
     )
-    found = subjects.join(best, compared).select(*subjects.columns, F.posexplode("_best").alias("_at", "_offer"))
+    found = subjects.join(best.hint("merge"), compared).select(*subjects.columns, F.posexplode("_best").alias("_at", "_offer"))
     return found.select(
         *subjects.columns, (F.col("_at") + 1).alias("rank"), "_offer.offer", "_offer.offer_value", "_offer.distance_km"
     )

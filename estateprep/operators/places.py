@@ -107,6 +107,14 @@ def nearest_site(positions: DataFrame, sites: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def first_cell(n_sites: int) -> float:
+    """The edge of the first cells to search: small enough that not all sites crowd into a few."""
+    edge = FIRST_CELL
+    while edge * edge * n_sites > 1:
+        edge /= CELL_GROWTH
+    return edge
+
+
 def nearest_positions(positions: DataFrame, sites: DataFrame, same: list[str], enough: int) -> DataFrame:
     """For each distinct position the nearest sites that hold ``enough`` rows together.
 
@@ -116,18 +124,19 @@ def nearest_positions(positions: DataFrame, sites: DataFrame, same: list[str], e
     ``same, latitude, longitude, site_latitude, site_longitude, distance_km``.
 
     A position with enough rows of its own needs no search. The others are
-    searched in growing cells, as in :func:`nearest_site`. Tables here have
-    at most a row per postal code and value of ``same``.
+    searched in growing cells, as in :func:`nearest_site`; the more sites,
+    the smaller the first ones. Tables here have up to a row per postal code
+    and value of ``same``, too many to broadcast however small their files.
     """
     cell = [*same, *PLACE]
     here = [F.col(name).alias(f"site_{name}") for name in PLACE]
     sites = materialize(sites.select(*cell, "n_rows"), "sites")
     pending = positions.select(*cell).dropna().distinct()
-    own = pending.join(sites.where(F.col("n_rows") >= enough), cell)
+    own = pending.join(sites.where(F.col("n_rows") >= enough).hint("merge"), cell)
     found = [materialize(own.select(*cell, *here, F.lit(0.0).alias("distance_km")), "own-sites")]
-    edge = FIRST_CELL
+    edge = first_cell(sites.count())
     while True:
-        pending = materialize(pending.join(found[-1], cell, "left_anti"), "positions")
+        pending = materialize(pending.join(found[-1].hint("merge"), cell, "left_anti"), "positions")
         if pending.isEmpty():
             break
         around = pending
@@ -135,7 +144,7 @@ def nearest_positions(positions: DataFrame, sites: DataFrame, same: list[str], e
             around = around.withColumn(f"_c{axis}", F.explode(F.array(at - 1, at, at + 1)))
         placed = sites.select(*same, *here, "n_rows", *[at.alias(f"_c{axis}") for axis, at in enumerate(_cells(edge))])
         distance = distance_km(*[F.col(name) for name in (*PLACE, "site_latitude", "site_longitude")])
-        near = around.join(placed, [*same, "_c0", "_c1", "_c2"]).withColumn("distance_km", distance)
+        near = around.join(placed.hint("merge"), [*same, "_c0", "_c1", "_c2"]).withColumn("distance_km", distance)
         whole = Window.partitionBy(*cell)
         ranked = whole.orderBy("distance_km", "site_latitude", "site_longitude")
         before = F.sum("n_rows").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
