@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, data_dir) and returns the documents that
 go on, as a table with the same columns; the last adds each row's shard.
-``run`` writes every stage's result before the next one reads it.
+``run`` writes every stage's result before the next one reads it, and keeps
+only the last one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estateprep.llm import decontamination, mixing, ngram_join, quality, sharding
 from estateprep.llm.queries import SHARDS, SOURCE_WEIGHTS
-from estateprep.llm.text import written
+from estateprep.llm.text import discard, written
 from estateprep.sources.tables import read_table
 
 
@@ -77,7 +78,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents table."""
-    documents = read_table(spark, data_dir, "documents")
+    documents, before = read_table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
         documents = written(stage(spark, documents, data_dir), name.replace(" ", "-"))
+        discard(*before)
+        before = [documents]
     return documents
