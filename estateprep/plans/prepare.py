@@ -57,10 +57,10 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
 
     Earlier output at ``output_dir`` is replaced. With ``one_file_each``,
     rows are first gathered by split, so each folder gets exactly one data
-    file, and the two splits are written by two tasks in parallel. A task
-    keeps a file open for each split, as it would otherwise have to sort all
-    its rows by split first. Returns the rows written per split, counted
-    while writing.
+    file, and the two splits are written by two tasks in parallel, or by one
+    if both fall to it. A task keeps a file open for each split, as it would
+    otherwise have to sort its rows by split. Returns the rows written per
+    split, counted while writing.
     """
     obs = Observation()
     if one_file_each:
@@ -72,7 +72,7 @@ def _write_splits(df: DataFrame, output_dir: str, one_file_each: bool) -> dict[s
     )
     conf = df.sparkSession.conf
     before = conf.get(OPEN_FILES)
-    conf.set(OPEN_FILES, "2")
+    conf.set(OPEN_FILES, "3")  # Spark sorts the rest once this many are open
     try:
         observed.write.mode("overwrite").partitionBy("split").options(**CSV_OPTIONS).csv(output_dir)
     finally:

@@ -6,6 +6,7 @@ import datetime
 import decimal
 import math
 import os
+from contextlib import contextmanager
 
 import duckdb
 
@@ -72,3 +73,21 @@ def last_plan(spark):
     """The plan of the last query that ran, as Spark describes it."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
+@contextmanager
+def spark_log(spark, name, path):
+    """Write what Spark's logger ``name`` says, from level INFO up, to the file ``path``."""
+    log4j = spark._jvm.org.apache.logging.log4j
+    logger = log4j.LogManager.getContext(False).getLogger(name)
+    level = logger.getLevel()
+    appender = log4j.core.appender.FileAppender.newBuilder().withFileName(path).setName(path).build()
+    appender.start()
+    log4j.core.config.Configurator.setLevel(name, log4j.Level.INFO)
+    logger.addAppender(appender)
+    try:
+        yield
+    finally:
+        logger.removeAppender(appender)
+        log4j.core.config.Configurator.setLevel(name, level)
+        appender.stop()
